@@ -169,7 +169,12 @@ def evict_restricted(boards: DataFrame, users: DataFrame, as_of: int) -> DataFra
     the board of that user's current country (unless unknown). Entries on
     other countries' boards stay.
     """
-    due = _home_scope(due_users(users, as_of))
+    return evict_accounts(boards, due_users(users, as_of))
+
+
+def evict_accounts(boards: DataFrame, restricted: DataFrame) -> DataFrame:
+    """Board entries left after removing ``restricted`` accounts (columns id, country)."""
+    due = _home_scope(restricted)
     cond = (boards["user_id"] == due["_due_id"]) & (
         boards["country"].isNull()
         | ((boards["country"] == due["_home"]) & (due["_home"] != C.UNKNOWN_COUNTRY))

@@ -35,13 +35,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def state_root(spark: SparkSession) -> str:
-    """Root folder of stored state; raises when the session names none."""
+    """Root folder of stored state; raises when the session names none.
+
+    Set ``rankforge.state.dir`` to keep state across applications (the
+    periodic refresh reads the previous run's boards and accounts from
+    there). Without it, state lives in a folder of this application inside
+    the checkpoint folder, so separate applications never see each other's
+    runs.
+    """
     explicit = spark.conf.get(STATE_DIR_CONF, None)
     if explicit:
         return explicit
     base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
-        return os.path.join(base, "rankforge")
+        return os.path.join(base, "rankforge", f"app-{spark.sparkContext.applicationId}")
     raise RuntimeError(
         f"no state folder: set {STATE_DIR_CONF} or spark.checkpoint.dir to a shared folder"
     )
