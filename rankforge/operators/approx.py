@@ -84,7 +84,7 @@ def approx_trending_beatmaps(score_tables: Sequence[DataFrame], beatmaps: DataFr
 
     def exact_counts(hashes: DataFrame) -> DataFrame:
         week = tag_variants(score_tables, ["id", "beatmap_md5"], where=in_week)
-        only = week.join(hashes, "beatmap_md5", "left_semi").dropDuplicates(["rx", "id"])
+        only = week.join(hashes, "beatmap_md5", "left_semi").distinct()
         return only.groupBy("beatmap_md5").agg(
             F.count(F.lit(1)).alias("play_count")
         )

@@ -75,7 +75,7 @@ def recent_first_places(
         F.col("time").alias("score_time"), "mods", "accuracy",
         # identity of a joined row: the first-place row and the level
         "rx", "mode", "beatmap_md5",
-    ).dropDuplicates(["combined_mode", "rx", "mode", "scoreid", "userid", "beatmap_md5", "beatmap_id"])
+    ).distinct()  # a repeated play row gives an identical joined row
     w = Window.partitionBy("combined_mode").orderBy(
         F.col("score_time").desc(), F.col("scoreid").desc(), F.col("beatmap_id").asc()
     )

@@ -46,7 +46,11 @@ def plays(score_tables: Sequence[DataFrame], columns: Sequence[str] | None = Non
     cols = list(columns) if columns is not None else PLAY_COLUMNS
     if "id" not in cols:
         cols = ["id", *cols]
-    return tag_variants(score_tables, cols, where).dropDuplicates(["rx", "id"])
+    # Repeated rows of a play are identical, so a distinct over the projected
+    # columns keeps one row per (rx, id). Unlike dropDuplicates on the key,
+    # which needs first() over the other columns and falls back to a
+    # sort-based aggregate for strings, this is a plain hash aggregate.
+    return tag_variants(score_tables, cols, where).distinct()
 
 
 def all_plays(scores: DataFrame, scores_relax: DataFrame, scores_ap: DataFrame) -> DataFrame:
