@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankforge import config as C
-from rankforge.operators import accounts, feeds, leaderboards as lb, plays as pl, stats
+from rankforge.operators import accounts, approx, feeds, leaderboards as lb, plays as pl, publish, stats
+from rankforge.plans import refresh, replay
+from rankforge.plans.runs import RunStore, dataset_folder
+from rankforge.sources import quality
 from rankforge.sources.tables import Tables
 
 # As-of time used when none is given: 2026-12-01T00:00:00Z.
@@ -208,29 +211,21 @@ def site_totals(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> D
 # folder (see rankforge.plans.storage), one folder per source folder.
 
 
-def _job_store(spark: SparkSession, root: str, job: str, as_of: int):
-    from rankforge.plans.runs import RunStore, dataset_folder
-
+def _job_store(spark: SparkSession, root: str, job: str, as_of: int) -> RunStore:
     return RunStore(spark, dataset_folder(spark, root, f"jobs/{job}"), as_of)
 
 
 def recalc_ranks(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    from rankforge.plans import refresh
-
     store = _job_store(spark, root, "recalc_ranks", as_of)
     return refresh.recalc_ranks_job(Tables(spark, root), as_of, store)
 
 
 def update_country_list(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    from rankforge.plans import refresh
-
     store = _job_store(spark, root, "update_country_list", as_of)
     return refresh.update_country_list_job(Tables(spark, root), as_of, store)
 
 
 def fix_supporter_badges(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    from rankforge.plans import refresh
-
     store = _job_store(spark, root, "fix_supporter_badges", as_of)
     users = refresh.fix_supporter_badges_job(Tables(spark, root), as_of, store)
     return users.select("id", "privileges", "can_custom_badge")
@@ -238,8 +233,6 @@ def fix_supporter_badges(spark: SparkSession, root: str, as_of: int = DEFAULT_AS
 
 def update_submitted_score_counts(spark: SparkSession, root: str,
                                   schema: str = C.DEFAULT_LIVE_SCHEMA) -> DataFrame:
-    from rankforge.plans import refresh
-
     store = _job_store(spark, root, "update_submitted_score_counts", 0)
     return refresh.update_submitted_score_counts_job(
         Tables(spark, root), store, refresh.RefreshOptions(live_schema=schema)
@@ -248,8 +241,6 @@ def update_submitted_score_counts(spark: SparkSession, root: str,
 
 def freeze_expired_timers(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                           actor: str = C.DEFAULT_ACTOR) -> DataFrame:
-    from rankforge.plans import refresh
-
     t = Tables(spark, root)
     store = _job_store(spark, root, "freeze_expired_timers", as_of)
     return refresh.freeze_expired_timers_job(
@@ -258,16 +249,12 @@ def freeze_expired_timers(spark: SparkSession, root: str, as_of: int = DEFAULT_A
 
 
 def update_top_plays(spark: SparkSession, root: str) -> DataFrame:
-    from rankforge.plans import refresh
-
     store = _job_store(spark, root, "update_top_plays", 0)
     return refresh.update_top_plays_job(Tables(spark, root), store)
 
 
 def update_homepage_cache(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                           site_prefix: str = C.DEFAULT_SITE_PREFIX) -> DataFrame:
-    from rankforge.plans import refresh
-
     store = _job_store(spark, root, "update_homepage_cache", as_of)
     return refresh.update_homepage_cache_job(
         Tables(spark, root), as_of, store, refresh.RefreshOptions(site_prefix=site_prefix)
@@ -275,8 +262,6 @@ def update_homepage_cache(spark: SparkSession, root: str, as_of: int = DEFAULT_A
 
 
 def feed_payloads(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    from rankforge.plans import refresh
-
     return refresh.homepage_payloads(Tables(spark, root), as_of)
 
 
@@ -284,9 +269,6 @@ def cache_snapshot(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                    board_prefix: str = C.DEFAULT_BOARD_PREFIX,
                    site_prefix: str = C.DEFAULT_SITE_PREFIX) -> DataFrame:
     """The 35 cache entries computed on the tables as given (no run state)."""
-    from rankforge.operators import publish
-    from rankforge.plans import refresh
-
     t = Tables(spark, root)
     return publish.cache_snapshot(
         stats.submitted_score_counts(t.table_counters),
@@ -299,20 +281,14 @@ def cache_snapshot(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
 
 
 def cron_run(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    from rankforge.plans import refresh
-
     return refresh.run_refresh(spark, root, as_of)
 
 
 def restart_run(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF, stop_after: int = 4) -> DataFrame:
-    from rankforge.plans import refresh
-
     return refresh.resume_refresh(spark, root, as_of, stop_after)
 
 
 def write_snapshot(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    from rankforge.plans import refresh
-
     return refresh.snapshot_manifest(spark, root, as_of)
 
 
@@ -321,8 +297,6 @@ def write_snapshot(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -
 
 def board_history_replay(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                          t0: int | None = None) -> DataFrame:
-    from rankforge.plans import replay
-
     t = Tables(spark, root)
     start = as_of - C.DAY if t0 is None else t0
     return replay.board_history_replay(t.users, t.user_stats, t.board_entries, start, as_of)
@@ -330,8 +304,6 @@ def board_history_replay(spark: SparkSession, root: str, as_of: int = DEFAULT_AS
 
 def freeze_timer_replay(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                         t0: int | None = None) -> DataFrame:
-    from rankforge.plans import replay
-
     start = as_of - C.DAY if t0 is None else t0
     return replay.freeze_timer_replay(Tables(spark, root).users, start, as_of)
 
@@ -340,22 +312,16 @@ def freeze_timer_replay(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_
 
 
 def approx_trending_beatmaps(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    from rankforge.operators import approx
-
     t = Tables(spark, root)
     return approx.approx_trending_beatmaps(_scores(t), t.beatmaps, as_of)
 
 
 def approx_board_pp_quantiles(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    from rankforge.operators import approx
-
     t = Tables(spark, root)
     return approx.approx_board_pp_quantiles(t.users, t.user_stats, as_of)
 
 
 def approx_distinct_players_per_map(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    from rankforge.operators import approx
-
     t = Tables(spark, root)
     return approx.approx_distinct_players_per_map(_scores(t), t.beatmaps, as_of)
 
@@ -370,7 +336,4 @@ def approx_active_players_per_country(spark: SparkSession, root: str, as_of: int
 
 def load_tables(spark: SparkSession, root: str) -> DataFrame:
     """Typed read of every table with its quality report; kept rows are stored."""
-    from rankforge.plans.runs import dataset_folder
-    from rankforge.sources import quality
-
     return quality.load_tables(spark, root, dataset_folder(spark, root, "loaded"))
