@@ -100,11 +100,29 @@ VARIANTS_SCHEMA = T.StructType(
 SCORE_TABLES = tuple(v[1] for v in VARIANTS)
 
 
+def _literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return str(value)
+
+
+def _inline_table(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A constant table as an inline relation.
+
+    Spark plans it as a local table scan, so joining or broadcasting it needs
+    no job of its own (unlike a table built from a parallelised list).
+    """
+    values = ", ".join("(" + ", ".join(_literal(v) for v in row) + ")" for row in rows)
+    names = ", ".join(f.name for f in schema.fields)
+    df = spark.sql(f"SELECT * FROM VALUES {values} AS t({names})")
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def modes_df(spark: SparkSession) -> DataFrame:
     """The eight listed combined modes as a tiny dimension table."""
-    return spark.createDataFrame(MODES, MODES_SCHEMA)
+    return _inline_table(spark, MODES, MODES_SCHEMA)
 
 
 def variants_df(spark: SparkSession) -> DataFrame:
     """The three score variants as a tiny dimension table."""
-    return spark.createDataFrame(VARIANTS, VARIANTS_SCHEMA)
+    return _inline_table(spark, VARIANTS, VARIANTS_SCHEMA)
