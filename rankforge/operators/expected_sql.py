@@ -365,6 +365,39 @@ SELECT u.id AS user_id, min(r.t) AS restricted_at, u.privileges & ~CAST(1 AS BIG
 FROM users u JOIN runs r ON u.frozen NOT IN (0, 1) AND u.frozen <= r.t
 GROUP BY u.id, u.privileges"""
 
+LEVEL_TOP_PLAYS_SQL = "WITH " + _PLAYS + """,
+best AS (
+  SELECT p.rx, p.play_mode, p.beatmap_md5, p.userid, u.username, p.id AS score_id, p.pp, p.accuracy,
+         p.mods, p.time,
+         row_number() OVER (PARTITION BY p.rx, p.play_mode, p.beatmap_md5, p.userid
+                            ORDER BY p.pp DESC, p.id ASC) AS pick
+  FROM plays p JOIN users u ON u.id = p.userid
+  WHERE p.completed = 3 AND (u.privileges & 1) <> 0
+    AND EXISTS (SELECT 1 FROM beatmaps b WHERE b.beatmap_md5 = p.beatmap_md5 AND b.ranked IN (2, 3))),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY rx, play_mode, beatmap_md5
+                               ORDER BY pp DESC, score_id ASC) AS r
+  FROM best WHERE pick = 1)
+SELECT r.rx, r.play_mode, b.beatmap_id, CAST(r.r AS INTEGER) AS rank, r.score_id, r.userid, r.username,
+       r.pp, r.accuracy, r.mods, r.time
+FROM ranked r JOIN beatmaps b ON b.beatmap_md5 = r.beatmap_md5 AND b.ranked IN (2, 3)
+WHERE r.r <= 50"""
+
+FIRST_PLACE_COUNTS_SQL = "WITH " + _MODES + """,
+held AS (
+  SELECT DISTINCT m.combined_mode, sf.userid, sf.beatmap_md5
+  FROM scores_first sf JOIN modes m ON m.rx = sf.rx AND m.play_mode = sf.mode
+  WHERE EXISTS (SELECT 1 FROM beatmaps b WHERE b.beatmap_md5 = sf.beatmap_md5 AND b.ranked IN (2, 3))),
+counts AS (
+  SELECT h.combined_mode, h.userid, u.username, count(*) AS first_places
+  FROM held h JOIN users u ON u.id = h.userid
+  WHERE (u.privileges & 1) <> 0
+  GROUP BY h.combined_mode, h.userid, u.username)
+SELECT combined_mode,
+       row_number() OVER (PARTITION BY combined_mode ORDER BY first_places DESC, userid ASC) AS rank,
+       userid, username, first_places
+FROM counts"""
+
 
 def expected_sql(sql: str, as_of: int, actor: str = "", t0: int | None = None) -> str:
     """``sql`` with the as-of time (and audit actor, replay start) filled in."""

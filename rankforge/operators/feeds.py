@@ -168,9 +168,10 @@ def top_plays(score_tables: Sequence[DataFrame], users: DataFrame, beatmaps: Dat
     qualifying play gives pp 0, user 0 and an empty name.
     """
     spark = users.sparkSession
-    counted = plays(
+    # No de-duplication: a repeated play row cannot change a best-play pick.
+    counted = tag_variants(
         score_tables,
-        ["userid", "beatmap_md5", "pp"],
+        ["id", "userid", "beatmap_md5", "pp"],
         where=lambda df: (df["play_mode"] == 0) & (df["completed"] == C.COMPLETED_COUNTED),
     )
     ranked_maps = beatmaps.filter(F.col("ranked") == C.RANKED).select(F.col("beatmap_md5").alias("_md5"))

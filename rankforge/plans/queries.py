@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankforge import config as C
-from rankforge.operators import accounts, approx, feeds, leaderboards as lb, plays as pl, publish, stats
+from rankforge.operators import accounts, approx, feeds, leaderboards as lb, levels, plays as pl, publish, stats
 from rankforge.plans import refresh, replay
 from rankforge.plans.runs import RunStore, dataset_folder
 from rankforge.sources import quality
@@ -337,3 +337,18 @@ def approx_active_players_per_country(spark: SparkSession, root: str, as_of: int
 def load_tables(spark: SparkSession, root: str) -> DataFrame:
     """Typed read of every table with its quality report; kept rows are stored."""
     return quality.load_tables(spark, root, dataset_folder(spark, root, "loaded"))
+
+
+# Level rankings
+
+
+def level_top_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Each listed level's best counted plays per variant and mode, one per public player."""
+    t = Tables(spark, root)
+    return levels.level_top_plays(_scores(t), t.users, t.beatmaps)
+
+
+def first_place_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Public players ranked per mode by the number of listed levels they hold first place on."""
+    t = Tables(spark, root)
+    return levels.first_place_counts(t.scores_first, t.users, t.beatmaps)

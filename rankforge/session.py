@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # the first-place side of the feed join grows with the level catalogue;
+    # allow it to build the (size-capped) filter beyond the 10 MB default
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256m",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

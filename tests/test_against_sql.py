@@ -50,6 +50,8 @@ CASES = {
     "new_registrations": (Q.new_registrations, E.NEW_REGISTRATIONS_SQL),
     "site_totals": (Q.site_totals, E.SITE_TOTALS_SQL),
     "board_history_replay": (Q.board_history_replay, E.RECALC_RANKS_SQL),
+    "level_top_plays": (Q.level_top_plays, E.LEVEL_TOP_PLAYS_SQL),
+    "first_place_counts": (Q.first_place_counts, E.FIRST_PLACE_COUNTS_SQL),
 }
 
 STREAM_CASES = {

@@ -292,3 +292,39 @@ def test_payloads_iso_times_and_empty_feeds(spark):
     assert cache["site:recent_first_places"] == "[]"
     assert cache["site:high_pp_plays_24h"] == payloads[("high_pp", 0)]
     assert cache["boards:submitted_scores_relax"] == "2"
+
+
+def test_level_top_plays_one_entry_per_player_on_a_hot_level(spark):
+    from rankforge.operators import levels
+
+    users = table(spark, "users", [user(i) for i in range(1, 41)] + [user(99, privileges=2)])
+    maps = table(spark, "beatmaps", [beatmap(1, "hot", 2), beatmap(2, "cold", 0)])
+    rows = []
+    for i in range(1, 41):  # 40 players, three counted plays each on the hot level
+        for k in range(3):
+            rows.append(score(1000 * i + k, userid=i, md5="hot", pp=float(i * 10 + k)))
+    rows += [score(5, userid=99, md5="hot", pp=10_000.0),       # restricted player: left out
+             score(6, userid=1, md5="hot", pp=9_000.0, completed=2),  # not counted
+             score(7, userid=1, md5="cold", pp=9_000.0),         # unlisted level
+             score(1000 * 40 + 2, userid=40, md5="hot", pp=402.0)]  # repeated row
+    scores = table(spark, "scores", rows)
+    empty = table(spark, "scores", [])
+    got = levels.level_top_plays([scores, empty, empty], users, maps, n=5).orderBy("rank").collect()
+    assert [(r.rank, r.userid, r.score_id, r.pp) for r in got] == [
+        (1, 40, 40002, 402.0), (2, 39, 39002, 392.0), (3, 38, 38002, 382.0),
+        (4, 37, 37002, 372.0), (5, 36, 36002, 362.0)]
+
+
+def test_first_place_counts_count_levels_once(spark):
+    from rankforge.operators import levels
+
+    users = table(spark, "users", [user(1), user(2), user(3, privileges=2)])
+    maps = table(spark, "beatmaps", [beatmap(1, "a", 2), beatmap(2, "b", 3), beatmap(3, "c", 0)])
+    firsts = table(spark, "scores_first", [
+        (10, 1, "a", 0, 0), (11, 1, "a", 0, 0),  # the same level twice
+        (12, 1, "b", 0, 0), (13, 1, "c", 0, 0),  # unlisted level
+        (14, 2, "a", 1, 0), (15, 2, "b", 0, 0), (16, 3, "a", 0, 0),
+        (17, 2, "a", 1, 3),  # unlisted mode (relax mania)
+    ])
+    got = sorted(tuple(r) for r in levels.first_place_counts(firsts, users, maps).collect())
+    assert got == [(0, 1, 1, "player1", 2), (0, 2, 2, "player2", 1), (4, 1, 2, "player2", 1)]
