@@ -85,13 +85,23 @@ def freeze_expired_timers_job(t: Tables, boards: DataFrame, as_of: int, store: R
     instead of appending again.
     """
     restricted = store.save_once("restricted", lambda: accounts.restrictions(t.users, as_of))
-    store.save_once("audit_rows", lambda: accounts.freeze_audit_log(t.users, t.admin_logs, as_of, opts.actor))
+    audit = store.save_once(
+        "audit_rows", lambda: accounts.freeze_audit_log(t.users, t.admin_logs, as_of, opts.actor)
+    )
+    # highest audit id so far, so the next run needs no scan of earlier runs
+    store.save_once("audit_high_water", lambda: audit_high_water(t.admin_logs, audit))
     store.save_once("events", lambda: accounts.ban_events(t.users, as_of))
     store.save_once("boards", lambda: accounts.evict_restricted(boards, t.users, as_of))
     store.save_once("users", lambda: accounts.restrict_expired_freezes(t.users, as_of))
     return restricted
 
 
+def audit_high_water(prior_log: DataFrame, appended: DataFrame) -> DataFrame:
+    """One row: the highest audit id in the prior log and the rows just appended (0 if none)."""
+    ids = prior_log.select("id").unionByName(appended.select("id"))
+    return ids.agg(F.coalesce(F.max("id"), F.lit(0).cast("bigint")).alias("id"))
+
+
 def update_top_plays_job(t: Tables, store: RunStore) -> DataFrame:
     """Record play per variant; stores ``top_plays``."""
     return store.save_once("top_plays", lambda: feeds.top_plays(_scores(t), t.users, t.beatmaps))
@@ -124,23 +134,22 @@ def update_homepage_cache_job(t: Tables, as_of: int, store: RunStore, opts: Refr
 def _state_tables(t: Tables, store: RunStore) -> Tables:
     """Source tables with the state left by the latest complete earlier run.
 
-    Boards, accounts and badges come from that run; the audit log is the
-    source log plus the audit rows of every complete earlier run.
+    Boards, accounts and badges come from that run. Audit rows of each run
+    stay in that run's folder (the log is the source log plus every run's
+    ``audit_rows``); for numbering new rows only the ids matter.
     """
     earlier = store.earlier_complete_runs()
     if not earlier:
         return t
     last = earlier[-1]
-    audit = reduce(
-        lambda a, b: a.unionByName(b),
-        [r.load("audit_rows") for r in earlier],
-        t.admin_logs,
-    )
+    # Only the highest id matters for new audit rows: the source log and the
+    # high-water mark the last run carried forward.
+    log_ids = t.admin_logs.select("id").unionByName(last.load("audit_high_water").select("id"))
     return t.override(
         users=last.load("users"),
         user_badges=last.load("user_badges"),
         board_entries=last.load("boards"),
-        admin_logs=audit,
+        admin_logs=log_ids,
     )
 
 

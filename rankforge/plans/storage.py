@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 STATE_DIR_CONF = "rankforge.state.dir"
@@ -63,7 +64,13 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     if checkpoint_dir(spark) is None:
         raise RuntimeError("spark.checkpoint.dir is not set")
-    return df.checkpoint(eager=True)
+    # Persist first: writing the checkpoint then reads the persisted blocks
+    # instead of computing the input a second time.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist(blocking=False)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

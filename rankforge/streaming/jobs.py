@@ -36,6 +36,7 @@ from rankforge.operators import accounts, feeds, leaderboards as lb, stats
 from rankforge.operators.plays import PLAY_COLUMNS
 from rankforge.plans import storage as S
 from rankforge.plans.queries import DEFAULT_AS_OF
+from rankforge.plans.refresh import audit_high_water as refresh_high_water
 from rankforge.plans.runs import dataset_folder
 from rankforge.sources.schemas import SCHEMAS
 from rankforge.sources.tables import Tables, table_path
@@ -288,8 +289,8 @@ def stream_freeze_restrictions(spark: SparkSession, root: str, as_of: int = DEFA
 
     Each micro-batch writes its restricted accounts, audit rows, events and
     updated account rows under its batch id. Audit ids continue after the
-    stored log and the audit rows of earlier batches, so a replayed batch
-    gets the same ids and overwrites its own rows. Evictions are applied to
+    stored log and the high-water mark of the previous batch, so a replayed
+    batch gets the same ids and overwrites its own rows. Evictions are applied to
     the stored boards once the stream has caught up.
     """
     t = Tables(spark, root)
@@ -298,21 +299,20 @@ def stream_freeze_restrictions(spark: SparkSession, root: str, as_of: int = DEFA
     def out(kind: str, batch_id: int) -> str:
         return os.path.join(folder, kind, f"batch={batch_id}")
 
-    def earlier_audit(batch_id: int) -> DataFrame:
-        parts = [t.admin_logs.select("id")]
-        for b in range(batch_id):
-            if S.table_complete(spark, out("audit", b)):
-                parts.append(spark.read.parquet(out("audit", b)).select("id"))
-        res = parts[0]
-        for p in parts[1:]:
-            res = res.unionByName(p)
-        return res
+    def prior_ids(batch_id: int) -> DataFrame:
+        """Source log ids plus the high-water mark left by the previous batch."""
+        ids = t.admin_logs.select("id")
+        previous = out("high_water", batch_id - 1)
+        if batch_id > 0 and S.table_complete(spark, previous):
+            ids = ids.unionByName(spark.read.parquet(previous).select("id"))
+        return ids
 
     def write(batch: DataFrame, batch_id: int) -> None:
         S.write_table(accounts.restrictions(batch, as_of), out("restricted", batch_id))
-        S.write_table(
-            accounts.freeze_audit_log(batch, earlier_audit(batch_id), as_of, actor), out("audit", batch_id)
-        )
+        prior = prior_ids(batch_id)
+        S.write_table(accounts.freeze_audit_log(batch, prior, as_of, actor), out("audit", batch_id))
+        audit = spark.read.parquet(out("audit", batch_id))
+        S.write_table(refresh_high_water(prior, audit), out("high_water", batch_id))
         S.write_table(accounts.ban_events(batch, as_of), out("events", batch_id))
         S.write_table(accounts.restrict_expired_freezes(batch, as_of), out("users", batch_id))
 
