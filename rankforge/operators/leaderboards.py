@@ -125,15 +125,26 @@ def _key_match(left: DataFrame, right: DataFrame) -> Column:
 def merge_leaderboards(previous: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply one refresh's changes to the previous board state.
 
-    Entries touched by a change are dropped, then upserts are added back
-    with their new pp; untouched entries stay as they were.
+    One null-safe full outer join of the previous entries with the changes:
+    an entry without a change stays as it was, an upsert sets (or adds) the
+    entry with its new pp, and a removal drops it. The changes are computed
+    once and both sides are shuffled once, on the board key.
     """
-    touched = changes.select(*BOARD_KEY)
-    kept = previous.select(*BOARD_COLUMNS).join(
-        touched, _key_match(previous, touched), "left_anti"
+    old = previous.select(*BOARD_KEY, F.col("pp").alias("_old_pp")).alias("o")
+    new = changes.select(*BOARD_KEY, F.col("pp").alias("_new_pp"), "op").alias("c")
+    joined = old.join(new, _key_match(old, new), "full_outer")
+    changed = F.col("c.op").isNotNull()
+
+    def key(c: str) -> Column:
+        return F.when(changed, F.col(f"c.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
+
+    return joined.filter(~changed | (F.col("c.op") == "upsert")).select(
+        key("board"),
+        key("mode_name"),
+        key("country"),
+        key("user_id"),
+        F.when(changed, F.col("_new_pp")).otherwise(F.col("_old_pp")).alias("pp"),
     )
-    upserts = changes.filter(F.col("op") == "upsert").select(*BOARD_COLUMNS)
-    return kept.unionByName(upserts)
 
 
 def recalc_ranks(users: DataFrame, user_stats: DataFrame, previous: DataFrame, as_of: int) -> DataFrame:
