@@ -41,16 +41,18 @@ def level_top_plays(score_tables: Sequence[DataFrame], users: DataFrame, beatmap
         ["id", "userid", "beatmap_md5", "play_mode", "pp", "accuracy", "mods", "time"],
         where=lambda df: df["completed"] == C.COMPLETED_COUNTED,
     )
-    listed = beatmaps.filter(F.col("ranked").isin(*C.LISTED_STATUSES)).select(
-        F.col("beatmap_md5").alias("_md5")
-    ).distinct()
-    on_listed = counted.join(listed, F.col("beatmap_md5") == F.col("_md5"), "left_semi")
-    best = on_listed.groupBy("rx", "play_mode", "beatmap_md5", "userid").agg(
+    # best play per player first (partial aggregation in every task), so the
+    # join on the level hash below sees one row per player, not per play
+    best_any = counted.groupBy("rx", "play_mode", "beatmap_md5", "userid").agg(
         F.min_by(
             F.struct("id", "pp", "accuracy", "mods", "time"),
             F.struct((-F.col("pp")).alias("neg_pp"), F.col("id").alias("id")),
         ).alias("b")
     )
+    listed = beatmaps.filter(F.col("ranked").isin(*C.LISTED_STATUSES)).select(
+        F.col("beatmap_md5").alias("_md5")
+    ).distinct()
+    best = best_any.join(listed, F.col("beatmap_md5") == F.col("_md5"), "left_semi")
     public = users.filter(X.is_public("privileges")).select(F.col("id").alias("_uid"), "username")
     entries = best.join(public, F.col("userid") == F.col("_uid"), "inner").select(
         "rx", "play_mode", "beatmap_md5", "userid", "username",
