@@ -14,11 +14,16 @@ Order and the account state each job sees:
 Each job can run alone against a :class:`~rankforge.plans.runs.RunStore`,
 and :func:`run_refresh` chains all seven in one run folder. Every output is
 committed as its own table, and intermediate account states are read back
-from storage, which cuts the lineage between jobs.
+from storage, which cuts the lineage between jobs. Steps that do not depend
+on each other (jobs 1-4; the outputs of job 5; jobs 6 and 7) are submitted
+as concurrent Spark jobs, so many small stages share the cluster instead of
+running one after another.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,6 +36,10 @@ from rankforge.plans.runs import RunStore, dataset_folder
 from rankforge.sources.tables import Tables
 
 
+# Independent steps of a run are submitted as concurrent jobs, at most this many at once.
+MAX_CONCURRENT_JOBS = 4
+
+
 @dataclass
 class RefreshOptions:
     actor: str = C.DEFAULT_ACTOR
@@ -43,6 +52,20 @@ class RunStopped(Exception):
     """Raised when a run stops after a requested number of steps."""
 
 
+def in_parallel(*thunks: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent steps as concurrent Spark jobs; return their results in order.
+
+    Each step commits its own tables. Every step is waited for before the
+    first error is raised, so a failure never leaves a write half-submitted.
+    """
+    if len(thunks) <= 1:
+        return [t() for t in thunks]
+    with ThreadPoolExecutor(max_workers=min(len(thunks), MAX_CONCURRENT_JOBS)) as pool:
+        futures = [pool.submit(t) for t in thunks]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 def _scores(t: Tables) -> list[DataFrame]:
     return [t.scores, t.scores_relax, t.scores_ap]
 
@@ -65,8 +88,13 @@ def update_country_list_job(t: Tables, as_of: int, store: RunStore) -> DataFrame
 
 def fix_supporter_badges_job(t: Tables, as_of: int, store: RunStore) -> DataFrame:
     """Expire supporter perks; stores ``users_after_supporters`` and ``user_badges``."""
-    store.save_once("user_badges", lambda: accounts.purge_supporter_badges(t.user_badges, t.users, as_of))
-    return store.save_once("users_after_supporters", lambda: accounts.expire_supporters(t.users, as_of))
+    _, users = in_parallel(
+        lambda: store.save_once(
+            "user_badges", lambda: accounts.purge_supporter_badges(t.user_badges, t.users, as_of)
+        ),
+        lambda: store.save_once("users_after_supporters", lambda: accounts.expire_supporters(t.users, as_of)),
+    )
+    return users
 
 
 def update_submitted_score_counts_job(t: Tables, store: RunStore, opts: RefreshOptions) -> DataFrame:
@@ -84,15 +112,20 @@ def freeze_expired_timers_job(t: Tables, boards: DataFrame, as_of: int, store: R
     who was restricted, and a rerun at the same time reads them back
     instead of appending again.
     """
-    restricted = store.save_once("restricted", lambda: accounts.restrictions(t.users, as_of))
-    audit = store.save_once(
-        "audit_rows", lambda: accounts.freeze_audit_log(t.users, t.admin_logs, as_of, opts.actor)
+    def audit_rows() -> DataFrame:
+        audit = store.save_once(
+            "audit_rows", lambda: accounts.freeze_audit_log(t.users, t.admin_logs, as_of, opts.actor)
+        )
+        # highest audit id so far, so the next run needs no scan of earlier runs
+        return store.save_once("audit_high_water", lambda: audit_high_water(t.admin_logs, audit))
+
+    restricted, *_ = in_parallel(
+        lambda: store.save_once("restricted", lambda: accounts.restrictions(t.users, as_of)),
+        audit_rows,
+        lambda: store.save_once("events", lambda: accounts.ban_events(t.users, as_of)),
+        lambda: store.save_once("boards", lambda: accounts.evict_restricted(boards, t.users, as_of)),
+        lambda: store.save_once("users", lambda: accounts.restrict_expired_freezes(t.users, as_of)),
     )
-    # highest audit id so far, so the next run needs no scan of earlier runs
-    store.save_once("audit_high_water", lambda: audit_high_water(t.admin_logs, audit))
-    store.save_once("events", lambda: accounts.ban_events(t.users, as_of))
-    store.save_once("boards", lambda: accounts.evict_restricted(boards, t.users, as_of))
-    store.save_once("users", lambda: accounts.restrict_expired_freezes(t.users, as_of))
     return restricted
 
 
@@ -119,9 +152,11 @@ def homepage_payloads(t: Tables, as_of: int) -> DataFrame:
 
 def update_homepage_cache_job(t: Tables, as_of: int, store: RunStore, opts: RefreshOptions) -> DataFrame:
     """Homepage caches: stores ``feed_payloads``, ``site_totals`` and ``homepage_cache``."""
-    payloads = store.save_once("feed_payloads", lambda: homepage_payloads(t, as_of))
-    totals = store.save_once(
-        "site_totals", lambda: stats.site_totals(t.users, t.beatmaps, t.user_stats, as_of)
+    payloads, totals = in_parallel(
+        lambda: store.save_once("feed_payloads", lambda: homepage_payloads(t, as_of)),
+        lambda: store.save_once(
+            "site_totals", lambda: stats.site_totals(t.users, t.beatmaps, t.user_stats, as_of)
+        ),
     )
     return store.save_once(
         "homepage_cache", lambda: publish.homepage_entries(payloads, totals, opts.site_prefix)
@@ -176,29 +211,31 @@ def run_refresh(
         return store.load("cache")
 
     t0 = _state_tables(Tables(spark, source_dir), store)
-    done = 0
-
-    def step() -> None:
-        nonlocal done
-        done += 1
-        if max_steps is not None and done >= max_steps:
-            raise RunStopped(f"stopped after {done} jobs")
-
-    boards1 = recalc_ranks_job(t0, as_of, store)
-    step()
-    update_country_list_job(t0, as_of, store)
-    step()
-    users1 = fix_supporter_badges_job(t0, as_of, store)
-    step()
-    counts = update_submitted_score_counts_job(t0, store, opts)
-    step()
-    t1 = t0.override(users=users1)
-    freeze_expired_timers_job(t1, boards1, as_of, store, opts)
-    step()
+    limit = 7 if max_steps is None else max_steps
+
+    def stop_if_done(jobs_done: int) -> None:
+        if limit <= jobs_done:
+            raise RunStopped(f"stopped after {limit} jobs")
+
+    # Jobs 1-4 read only the run's input state: they run side by side.
+    first = [
+        lambda: recalc_ranks_job(t0, as_of, store),
+        lambda: update_country_list_job(t0, as_of, store),
+        lambda: fix_supporter_badges_job(t0, as_of, store),
+        lambda: update_submitted_score_counts_job(t0, store, opts),
+    ][:limit]
+    boards1, _, users1, counts = (in_parallel(*first) + [None] * 4)[:4]
+    stop_if_done(4)
+    freeze_expired_timers_job(t0.override(users=users1), boards1, as_of, store, opts)
+    stop_if_done(5)
+    # Jobs 6 and 7 both read the final account state.
     t2 = t0.override(users=store.load("users"))
-    top = update_top_plays_job(t2, store)
-    step()
-    homepage = update_homepage_cache_job(t2, as_of, store, opts)
+    last = [
+        lambda: update_top_plays_job(t2, store),
+        lambda: update_homepage_cache_job(t2, as_of, store, opts),
+    ][: limit - 5]
+    top, homepage = (in_parallel(*last) + [None] * 2)[:2]
+    stop_if_done(6)
     cache = store.save_once(
         "cache",
         lambda: publish.counter_entries(counts, opts.board_prefix)
