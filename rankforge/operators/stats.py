@@ -120,17 +120,20 @@ def site_totals(users: DataFrame, beatmaps: DataFrame, user_stats: DataFrame, as
     """
     spark = users.sparkSession
     public = X.is_public("privileges")
-    registered = users.select(F.count_if(public).cast("bigint")).scalar()
-    new_regs = users.select(
-        F.count_if(public & X.since("register_datetime", as_of, C.DAY)).cast("bigint")
+    # both account totals from one scan of the account table
+    account_totals = users.select(
+        F.struct(
+            F.count_if(public).cast("bigint").alias("registered"),
+            F.count_if(public & X.since("register_datetime", as_of, C.DAY)).cast("bigint").alias("new"),
+        )
     ).scalar()
     ranked = beatmaps.select(F.count_if(F.col("ranked").isin(*C.LISTED_STATUSES)).cast("bigint")).scalar()
     years = total_playtime_years(user_stats, users).select("years").scalar()
     return spark.range(1).select(
-        registered.alias("registered_users"),
+        account_totals.getField("registered").alias("registered_users"),
         ranked.alias("ranked_beatmaps"),
         years.alias("total_playtime_years"),
-        new_regs.alias("new_registrations_24h"),
+        account_totals.getField("new").alias("new_registrations_24h"),
     )
 
 
