@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from rankforge import config as C
 from rankforge.functions import columns as X
 from rankforge.operators import leaderboards as lb
-from rankforge.operators.feeds import _listed_maps
+from rankforge.operators.feeds import listed_maps
 from rankforge.operators.plays import tag_variants
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -61,7 +61,7 @@ def approx_distinct_players_per_map(score_tables: Sequence[DataFrame], beatmaps:
     )
     pairs = week.select("beatmap_md5", "userid").distinct()
     per_hash = pairs.groupBy("beatmap_md5").agg(F.count(F.lit(1)).alias("_players"))
-    maps = _listed_maps(beatmaps).select("beatmap_md5", "beatmap_id")
+    maps = listed_maps(beatmaps).select("beatmap_md5", "beatmap_id")
     return per_hash.join(maps, "beatmap_md5", "inner").select(
         "beatmap_id", F.col("_players").cast("double").alias("players")
     )
@@ -73,7 +73,7 @@ def approx_trending_beatmaps(score_tables: Sequence[DataFrame], beatmaps: DataFr
     def in_week(df: DataFrame):
         return X.since(df["time"], as_of, C.WEEK)
 
-    maps = _listed_maps(beatmaps)
+    maps = listed_maps(beatmaps)
     raw = (
         tag_variants(score_tables, ["beatmap_md5"], where=in_week)
         .groupBy("beatmap_md5")

@@ -29,7 +29,7 @@ TRENDING_COLUMNS = ["position", "beatmap_id", "beatmapset_id", "song_name", "pla
 TOP_PLAY_COLUMNS = ["score_table", "pp", "user_id", "username"]
 
 
-def _listed_maps(beatmaps: DataFrame, statuses: Sequence[int] = C.LISTED_STATUSES) -> DataFrame:
+def listed_maps(beatmaps: DataFrame, statuses: Sequence[int] = C.LISTED_STATUSES) -> DataFrame:
     return beatmaps.filter(F.col("ranked").isin(*statuses)).select(
         "beatmap_md5", "beatmap_id", "beatmapset_id", "song_name"
     )
@@ -115,7 +115,7 @@ def high_pp_plays(
         modes, (recent["rx"] == modes["_mrx"]) & (recent["play_mode"] == modes["_mpm"]), "inner"
     ).filter(F.col("pp") >= F.col("pp_threshold"))
     players = users.filter(X.is_public("privileges")).select(F.col("id").alias("_uid"), "username", "country")
-    maps = _listed_maps(beatmaps).withColumnRenamed("beatmap_md5", "_md5")
+    maps = listed_maps(beatmaps).withColumnRenamed("beatmap_md5", "_md5")
     rows = qualified.join(players, F.col("userid") == F.col("_uid"), "inner").join(
         maps, F.col("beatmap_md5") == F.col("_md5"), "inner"
     )
@@ -140,7 +140,7 @@ def weekly_play_counts(score_tables: Sequence[DataFrame], beatmaps: DataFrame, a
     """
     week = plays(score_tables, ["beatmap_md5"], where=lambda df: X.since(df["time"], as_of, C.WEEK))
     per_hash = week.groupBy("beatmap_md5").agg(F.count(F.lit(1)).alias("play_count"))
-    maps = _listed_maps(beatmaps)
+    maps = listed_maps(beatmaps)
     return per_hash.join(maps, "beatmap_md5", "inner").select(
         "beatmap_id", "beatmapset_id", "song_name", "play_count"
     )

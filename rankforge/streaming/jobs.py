@@ -168,7 +168,7 @@ def stream_trending_beatmaps(spark: SparkSession, root: str, as_of: int = DEFAUL
     ).dropDuplicates(["rx", "id"])
     per_hash = week.groupBy("beatmap_md5").agg(F.count(F.lit(1)).alias("play_count"))
     counts = _complete(per_hash, _folder(spark, root, f"trending/{as_of}"), "per_hash")
-    maps = feeds._listed_maps(t.beatmaps)
+    maps = feeds.listed_maps(t.beatmaps)
     joined = counts.join(maps, "beatmap_md5", "inner")
     w = Window.orderBy(F.col("play_count").desc(), F.col("beatmap_id").asc())
     return (
@@ -193,7 +193,7 @@ def stream_high_pp_feed(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_
         "combined_mode", F.col("rx").alias("_mrx"), F.col("play_mode").alias("_mpm"), "pp_threshold"
     ))
     players = t.users.filter(X.is_public("privileges")).select(F.col("id").alias("_uid"), "username", "country")
-    maps = feeds._listed_maps(t.beatmaps).withColumnRenamed("beatmap_md5", "_md5")
+    maps = feeds.listed_maps(t.beatmaps).withColumnRenamed("beatmap_md5", "_md5")
     rows = (
         recent.join(modes, (F.col("rx") == F.col("_mrx")) & (F.col("play_mode") == F.col("_mpm")), "inner")
         .filter(F.col("pp") >= F.col("pp_threshold"))
