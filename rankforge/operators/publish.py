@@ -42,7 +42,6 @@ def feed_payloads(first_places: DataFrame, high_pp: DataFrame, trending: DataFra
 
     Times become ISO-8601 UTC text; NULL values are kept as JSON null.
     """
-    spark = first_places.sparkSession
     fp_fields = [
         X.iso_utc(c).alias(c) if c == "score_time" else F.col(c)
         for c in FIRST_PLACE_COLUMNS
@@ -54,12 +53,11 @@ def feed_payloads(first_places: DataFrame, high_pp: DataFrame, trending: DataFra
         if c not in ("combined_mode", "position")
     ]
     tr_fields = [F.col(c) for c in TRENDING_COLUMNS if c != "position"]
-    trending_payload = spark.range(1).select(
+    # a global aggregate yields one row even for an empty feed (payload "[]")
+    trending_payload = trending.agg(_payload_column("position", tr_fields).alias("payload")).select(
         F.lit("trending").alias("feed"),
         F.lit(None).cast("int").alias("combined_mode"),
-        F.coalesce(
-            trending.select(_payload_column("position", tr_fields)).scalar(), F.lit("[]")
-        ).alias("payload"),
+        F.coalesce(F.col("payload"), F.lit("[]")).alias("payload"),
     )
     return (
         _mode_payloads(first_places, "first_places", fp_fields)

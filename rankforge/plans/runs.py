@@ -46,9 +46,9 @@ class RunStore:
         return S.table_complete(self.spark, self.path(name))
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
-        """Write (or rewrite) output ``name`` and return it read back."""
+        """Write (or rewrite) output ``name`` and return it read back (schema known, not inferred)."""
         S.write_table(df, self.path(name))
-        return self.load(name)
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def load(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
