@@ -22,11 +22,15 @@ def _active_public(users: DataFrame, user_stats: DataFrame, as_of: int) -> DataF
     return accounts.join(active, accounts["id"] == active["user_id"], "inner")
 
 
-def country_activity(users: DataFrame, user_stats: DataFrame, as_of: int) -> DataFrame:
+def country_activity(users: DataFrame, user_stats: DataFrame, as_of: int,
+                     distinct_users: bool = False) -> DataFrame:
     """Country list: active public (user, mode) pairs per upper-cased country.
 
     A player active in three modes counts three times; any mode counts.
+    With ``distinct_users`` each player counts once instead.
     """
+    if distinct_users:
+        return country_distinct_players(users, user_stats, as_of).withColumnRenamed("players", "user_count")
     pairs = _active_public(users, user_stats, as_of)
     return pairs.groupBy(F.col("list_country").alias("country")).agg(
         F.count(F.lit(1)).alias("user_count")

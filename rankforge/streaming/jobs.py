@@ -81,11 +81,13 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _append(df: DataFrame, folder: str, name: str) -> DataFrame:
+def _append(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Run ``df`` into a Parquet file sink (exactly once) and read the result."""
     out = os.path.join(folder, name)
-    _run(df.writeStream.format("parquet").option("path", out).outputMode("append"),
-         os.path.join(folder, "checkpoints", name))
+    writer = df.writeStream.format("parquet").option("path", out).outputMode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    _run(writer, os.path.join(folder, "checkpoints", name))
     return df.sparkSession.read.parquet(out)
 
 
@@ -140,9 +142,14 @@ def _feed_rank(df: DataFrame, order: list, key_cols: list[str], k: int = C.FEED_
 
 
 def stream_dedup_plays(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest the three score tables into one play table, each (rx, id) once."""
+    """Ingest the three score tables into one play table, each (rx, id) once.
+
+    The table is partitioned by variant, so readers of one variant skip the
+    other variants' files.
+    """
     plays = play_streams(spark, root).dropDuplicates(["rx", "id"])
-    return _append(plays, _folder(spark, root, "dedup_plays"), "plays").select("rx", *PLAY_COLUMNS)
+    stored = _append(plays, _folder(spark, root, "dedup_plays"), "plays", partition_by=["rx"])
+    return stored.select(F.col("rx").cast("int").alias("rx"), *PLAY_COLUMNS)
 
 
 def stream_play_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -111,6 +111,9 @@ def test_country_list_counts_mode_rows(spark):
     assert got == {"US": 3}
     distinct = {r.country: r.players for r in stats.country_distinct_players(users, stats_, T).collect()}
     assert distinct == {"US": 1}
+    once = {r.country: r.user_count for r in
+            stats.country_activity(users, stats_, T, distinct_users=True).collect()}
+    assert once == {"US": 1}
 
 
 @pytest.mark.parametrize("privileges,expected", [(7, 3), (8388615, 3), (8388611, 8388611)])
