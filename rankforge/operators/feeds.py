@@ -162,10 +162,11 @@ def top_plays(score_tables: Sequence[DataFrame], users: DataFrame, beatmaps: Dat
     """Per variant, the highest-pp counted std play on a ranked level.
 
     The player must be public and whitelisted for the variant. Ties go to
-    the lowest score id. Each player's best play is found first by an
-    aggregation (partial in every task, so heavy players are no hot spot);
-    only those rows meet the account table. A variant without any
-    qualifying play gives pp 0, user 0 and an empty name.
+    the lowest score id. Each player's best play per level, then per
+    variant, is found by aggregations (partial in every task, so heavy
+    players and hot levels are no hot spot) before the level and account
+    joins. A variant without any qualifying play gives pp 0, user 0 and an
+    empty name.
     """
     spark = users.sparkSession
     # No de-duplication: a repeated play row cannot change a best-play pick.
@@ -174,12 +175,19 @@ def top_plays(score_tables: Sequence[DataFrame], users: DataFrame, beatmaps: Dat
         ["id", "userid", "beatmap_md5", "pp"],
         where=lambda df: (df["play_mode"] == 0) & (df["completed"] == C.COMPLETED_COUNTED),
     )
-    ranked_maps = beatmaps.filter(F.col("ranked") == C.RANKED).select(F.col("beatmap_md5").alias("_md5"))
-    on_ranked = counted.join(ranked_maps, F.col("beatmap_md5") == F.col("_md5"), "left_semi")
     order_key = F.struct((-F.col("pp")).alias("neg_pp"), F.col("id").alias("id"))
-    best_per_player = on_ranked.groupBy("rx", "userid").agg(
+    # best play per player and level first: a level drawing a large share of
+    # all plays then reaches the join on its hash with one row per player
+    per_level = counted.groupBy("rx", "userid", "beatmap_md5").agg(
         F.min_by(F.struct("pp", "id"), order_key).alias("best")
     )
+    ranked_maps = beatmaps.filter(F.col("ranked") == C.RANKED).select(F.col("beatmap_md5").alias("_md5"))
+    on_ranked = per_level.join(ranked_maps, F.col("beatmap_md5") == F.col("_md5"), "left_semi")
+    best_per_player = on_ranked.groupBy("rx", "userid").agg(
+        F.min_by(
+            F.col("best"), F.struct((-F.col("best.pp")).alias("neg_pp"), F.col("best.id").alias("id"))
+        ).alias("best")
+    )
     variants = F.broadcast(C.variants_df(spark))
     accounts = users.filter(X.is_public("privileges")).select(
         F.col("id").alias("_uid"), "username", "whitelist"
