@@ -1,8 +1,8 @@
 """Where jobs keep their state, and how they write it safely.
 
 State lives under a shared folder that every executor can reach. It is
-taken from the session: ``rankforge.state.dir`` if set, else a ``rankforge``
-folder inside the session's checkpoint folder (``spark.checkpoint.dir``).
+taken from the session: ``rankforge.state.dir`` if set, else a folder of the
+application inside the session's checkpoint folder (``spark.checkpoint.dir``).
 Nothing here falls back to a machine-local temporary folder.
 
 Writes follow one rule: a folder becomes visible to readers only once it is
@@ -47,7 +47,7 @@ def state_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(STATE_DIR_CONF, None)
     if explicit:
         return explicit
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if base:
         return os.path.join(base, "rankforge", f"app-{spark.sparkContext.applicationId}")
     raise RuntimeError(
