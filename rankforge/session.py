@@ -29,6 +29,8 @@ RECOMMENDED_CONF = {
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256m",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # commit only the changes of each micro-batch instead of a full snapshot
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
