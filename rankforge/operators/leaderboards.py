@@ -222,60 +222,65 @@ def user_rank_lookup(users: DataFrame, user_stats: DataFrame, as_of: int) -> Dat
 def stale_board_entries(users: DataFrame, user_stats: DataFrame, previous: DataFrame, as_of: int) -> DataFrame:
     """Entries a refresh keeps although a clean rebuild would not contain them.
 
+    Every key of the clean rebuild receives an upsert, so the stale entries
+    are exactly the stored entries that no change touches. Every candidate
+    produces a global-scope change, so a player is still a candidate of a
+    board and mode exactly when such a change exists. Both facts come from
+    one join of the stored entries with the changes on (board, mode, user),
+    followed by an aggregation on the same partitioning.
+
     reason is ``no_candidate`` when the player is no candidate of that board
     and mode any more (pp fell to 0, account gone, mode unlisted), else
     ``other_country`` (an entry left on a former country's board).
     """
-    cands = candidates(users, user_stats, as_of)
-    elig = cands.select("board", "mode_name", "country", "user_id", "pp", "eligible")
-    merged = merge_leaderboards(previous, leaderboard_changes(elig))
-    clean = global_leaderboards(elig).unionByName(country_leaderboards(elig)).select(*BOARD_KEY)
-    stale = merged.join(clean, _key_match(merged, clean), "left_anti")
-    cand_keys = cands.select(
-        F.col("board").alias("_b"), F.col("mode_name").alias("_m"), F.col("user_id").alias("_u")
-    ).distinct()
-    with_cand = stale.join(
-        cand_keys,
-        (stale["board"] == cand_keys["_b"])
-        & (stale["mode_name"] == cand_keys["_m"])
-        & (stale["user_id"] == cand_keys["_u"]),
-        "left",
+    changes = leaderboard_changes(rank_eligibility(users, user_stats, as_of)).select(
+        "board", "mode_name", "user_id", F.col("country").alias("_ch_country"), F.lit(True).alias("_hit")
+    )
+    joined = previous.select(*BOARD_COLUMNS).join(changes, ["board", "mode_name", "user_id"], "left")
+    same_key = F.coalesce(F.col("_hit") & F.col("_ch_country").eqNullSafe(F.col("country")), F.lit(False))
+    candidate = F.coalesce(F.col("_hit") & F.col("_ch_country").isNull(), F.lit(False))
+    per_entry = joined.groupBy(*BOARD_COLUMNS).agg(
+        F.max(same_key).alias("_touched"), F.max(candidate).alias("_candidate")
     )
-    return with_cand.select(
+    return per_entry.filter(~F.col("_touched")).select(
         *BOARD_COLUMNS,
-        F.when(F.col("_u").isNull(), F.lit("no_candidate")).otherwise(F.lit("other_country")).alias("reason"),
+        F.when(F.col("_candidate"), F.lit("other_country")).otherwise(F.lit("no_candidate")).alias("reason"),
     )
 
 
-def board_state_diff(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Entry-by-entry difference between two board states."""
+def board_state_diff(previous: DataFrame, changes: DataFrame) -> DataFrame:
+    """Entry-by-entry difference between the stored boards and their state after ``changes``.
+
+    Derived from one null-safe full outer join of the stored entries with
+    the changes: a removal of a stored entry is ``removed``, an upsert of a
+    missing entry ``added``, an upsert with another pp ``changed``; untouched
+    entries, equal upserts and removals of missing entries do not appear.
+    """
     old = previous.select(*BOARD_KEY, F.col("pp").alias("old_pp")).alias("o")
-    new = current.select(*BOARD_KEY, F.col("pp").alias("new_pp")).alias("n")
+    new = changes.select(*BOARD_KEY, F.col("pp").alias("_new_pp"), "op").alias("c")
     joined = old.join(new, _key_match(old, new), "full_outer")
-
-    def pick(c: str) -> Column:
-        return F.coalesce(F.col(f"o.{c}"), F.col(f"n.{c}"))
-
     present_old = F.col("o.user_id").isNotNull()
-    present_new = F.col("n.user_id").isNotNull()
+    upsert = F.col("c.op") == "upsert"
+    delete = F.col("c.op") == "delete"
     status = (
-        F.when(present_old & ~present_new, F.lit("removed"))
-        .when(~present_old & present_new, F.lit("added"))
-        .when(F.col("old_pp") != F.col("new_pp"), F.lit("changed"))
-    )
-    return (
-        joined.select(
-            pick("board").alias("board"),
-            pick("mode_name").alias("mode_name"),
-            F.when(present_old, F.col("o.country")).otherwise(F.col("n.country")).alias("country"),
-            pick("user_id").alias("user_id"),
-            status.alias("status"),
-            "old_pp",
-            "new_pp",
-        )
-        .filter(F.col("status").isNotNull())
+        F.when(present_old & delete, F.lit("removed"))
+        .when(~present_old & upsert, F.lit("added"))
+        .when(present_old & upsert & (F.col("old_pp") != F.col("_new_pp")), F.lit("changed"))
     )
 
+    def key(c: str) -> Column:
+        return F.when(present_old, F.col(f"o.{c}")).otherwise(F.col(f"c.{c}")).alias(c)
+
+    return joined.select(
+        key("board"),
+        key("mode_name"),
+        key("country"),
+        key("user_id"),
+        status.alias("status"),
+        "old_pp",
+        F.when(upsert, F.col("_new_pp")).alias("new_pp"),
+    ).filter(F.col("status").isNotNull())
+
 
 def board_change_summary(changes: DataFrame) -> DataFrame:
     """Number of upserts and removals per board, mode, scope and operation."""

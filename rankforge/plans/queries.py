@@ -80,8 +80,8 @@ def stale_board_entries(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_
 
 def board_state_diff(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
-    new = lb.recalc_ranks(t.users, t.user_stats, t.board_entries, as_of)
-    return lb.board_state_diff(t.board_entries, new)
+    changes = lb.leaderboard_changes(lb.rank_eligibility(t.users, t.user_stats, as_of))
+    return lb.board_state_diff(t.board_entries, changes)
 
 
 def board_change_summary(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
