@@ -28,21 +28,25 @@ def _scores(t: Tables) -> list[DataFrame]:
 
 
 def rank_eligibility(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Leaderboard candidates at ``as_of`` and whether each may be ranked."""
     t = Tables(spark, root)
     return lb.rank_eligibility(t.users, t.user_stats, as_of)
 
 
 def global_leaderboards(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Clean rebuild of the eight global boards: every eligible candidate."""
     t = Tables(spark, root)
     return lb.global_leaderboards(lb.rank_eligibility(t.users, t.user_stats, as_of))
 
 
 def country_leaderboards(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Clean rebuild of the per-country boards; unknown countries get none."""
     t = Tables(spark, root)
     return lb.country_leaderboards(lb.rank_eligibility(t.users, t.user_stats, as_of))
 
 
 def leaderboard_changes(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Upserts and removals of one refresh, per board scope and player."""
     t = Tables(spark, root)
     return lb.leaderboard_changes(lb.rank_eligibility(t.users, t.user_stats, as_of))
 
@@ -54,37 +58,44 @@ def recalc_ranks_result(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_
 
 
 def leaderboard_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Number every board's entries by position, best pp first."""
     t = Tables(spark, root)
     return lb.leaderboard_ranks(t.board_entries)
 
 
 def board_top_n(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF, n: int = C.FEED_LENGTH) -> DataFrame:
+    """The top ``n`` active public players of each of the eight global boards."""
     t = Tables(spark, root)
     return lb.board_top_n(t.users, t.user_stats, as_of, n)
 
 
 def country_top_n(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF, n: int = C.FEED_LENGTH) -> DataFrame:
+    """The top ``n`` active public players of every per-country board."""
     t = Tables(spark, root)
     return lb.country_top_n(t.users, t.user_stats, as_of, n)
 
 
 def user_rank_lookup(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Each ranked player's global and country position on every board."""
     t = Tables(spark, root)
     return lb.user_rank_lookup(t.users, t.user_stats, as_of)
 
 
 def stale_board_entries(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Entries a refresh keeps although a clean rebuild would not contain them."""
     t = Tables(spark, root)
     return lb.stale_board_entries(t.users, t.user_stats, t.board_entries, as_of)
 
 
 def board_state_diff(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Entry-by-entry difference between the stored boards and their state after a refresh at ``as_of``."""
     t = Tables(spark, root)
     changes = lb.leaderboard_changes(lb.rank_eligibility(t.users, t.user_stats, as_of))
     return lb.board_state_diff(t.board_entries, changes)
 
 
 def board_change_summary(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Number of upserts and removals per board, mode, scope and operation."""
     t = Tables(spark, root)
     return lb.board_change_summary(lb.leaderboard_changes(lb.rank_eligibility(t.users, t.user_stats, as_of)))
 
@@ -93,11 +104,13 @@ def board_change_summary(spark: SparkSession, root: str, as_of: int = DEFAULT_AS
 
 
 def update_country_list_result(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Country list: active public (user, mode) pairs per upper-cased country."""
     t = Tables(spark, root)
     return stats.country_activity(t.users, t.user_stats, as_of)
 
 
 def country_distinct_players(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Active public players per country, each player once however many modes."""
     t = Tables(spark, root)
     return stats.country_distinct_players(t.users, t.user_stats, as_of)
 
@@ -106,42 +119,50 @@ def country_distinct_players(spark: SparkSession, root: str, as_of: int = DEFAUL
 
 
 def purge_supporter_badges(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Badge rows that stay after removing expired users' supporter badges."""
     t = Tables(spark, root)
     return accounts.purge_supporter_badges(t.user_badges, t.users, as_of)
 
 
 def fix_supporter_badges_result(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Users with supporter perks expired and custom-badge rights resynced."""
     t = Tables(spark, root)
     return accounts.expire_supporters(t.users, as_of).select("id", "privileges", "can_custom_badge")
 
 
 def supporter_changes(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Accounts whose perks, custom-badge right or supporter badges change."""
     t = Tables(spark, root)
     return accounts.supporter_changes(t.users, t.user_badges, as_of)
 
 
 def restrict_expired_freezes(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Users with due freeze timers applied: public bit cleared, timer reset."""
     t = Tables(spark, root)
     return accounts.restrict_expired_freezes(t.users, as_of).select("id", "privileges", "frozen", "ban_datetime")
 
 
 def freeze_audit_log(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                      actor: str = C.DEFAULT_ACTOR) -> DataFrame:
+    """Audit rows for the accounts restricted at ``as_of``."""
     t = Tables(spark, root)
     return accounts.freeze_audit_log(t.users, t.admin_logs, as_of, actor)
 
 
 def ban_events(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Two outbox events per restricted account: a ban and a staff notice."""
     t = Tables(spark, root)
     return accounts.ban_events(t.users, as_of)
 
 
 def evict_restricted(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Board entries left after removing the accounts restricted at ``as_of``."""
     t = Tables(spark, root)
     return accounts.evict_restricted(t.board_entries, t.users, as_of)
 
 
 def restriction_fallout(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per restricted account: entries removed, and entries left behind."""
     t = Tables(spark, root)
     return accounts.restriction_fallout(t.users, t.board_entries, as_of)
 
@@ -150,59 +171,71 @@ def restriction_fallout(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_
 
 
 def all_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Every play of the three variants once, every column as stored."""
     t = Tables(spark, root)
     return pl.all_plays(t.scores, t.scores_relax, t.scores_ap)
 
 
 def submitted_score_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Per score table: highest stored id + 1 - the table's first id, and stored ids."""
     t = Tables(spark, root)
     return stats.submitted_score_bounds(_scores(t))
 
 
 def update_submitted_score_counts_result(spark: SparkSession, root: str,
                                          schema: str = C.DEFAULT_LIVE_SCHEMA) -> DataFrame:
+    """Scores ever submitted per variant, from the catalogue's next-id counters."""
     t = Tables(spark, root)
     return stats.submitted_score_counts(t.table_counters, schema)
 
 
 def update_top_plays_result(spark: SparkSession, root: str) -> DataFrame:
+    """Per variant, the highest-pp counted std play on a ranked level."""
     t = Tables(spark, root)
     return feeds.top_plays(_scores(t), t.users, t.beatmaps)
 
 
 def recent_first_places(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed mode, the ``k`` newest first places of verified public players."""
     t = Tables(spark, root)
     return feeds.recent_first_places(t.scores_first, _scores(t), t.users, t.beatmaps)
 
 
 def high_pp_plays(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per listed mode, the ``k`` newest counted plays of the last day above its pp threshold."""
     t = Tables(spark, root)
     return feeds.high_pp_plays(_scores(t), t.users, t.beatmaps, as_of)
 
 
 def trending_beatmaps(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """The ``k`` listed levels played most in the week before ``as_of``."""
     t = Tables(spark, root)
     return feeds.trending_beatmaps(_scores(t), t.beatmaps, as_of)
 
 
 def registered_users(spark: SparkSession, root: str) -> DataFrame:
+    """Number of public accounts."""
     return stats.registered_users(Tables(spark, root).users)
 
 
 def ranked_beatmaps(spark: SparkSession, root: str) -> DataFrame:
+    """Number of ranked or approved levels (rows, not distinct hashes)."""
     return stats.ranked_beatmaps(Tables(spark, root).beatmaps)
 
 
 def total_playtime_years(spark: SparkSession, root: str) -> DataFrame:
+    """Play time of public accounts over all modes, in whole 365-day years."""
     t = Tables(spark, root)
     return stats.total_playtime_years(t.user_stats, t.users)
 
 
 def new_registrations(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Public accounts registered in the day before ``as_of`` (no upper bound)."""
     return stats.new_registrations(Tables(spark, root).users, as_of)
 
 
 def site_totals(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """The four homepage totals in one row."""
     t = Tables(spark, root)
     return stats.site_totals(t.users, t.beatmaps, t.user_stats, as_of)
 
@@ -216,16 +249,19 @@ def _job_store(spark: SparkSession, root: str, job: str, as_of: int) -> RunStore
 
 
 def recalc_ranks(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Refresh all boards from the previous board state; stores ``boards_refreshed``."""
     store = _job_store(spark, root, "recalc_ranks", as_of)
     return refresh.recalc_ranks_job(Tables(spark, root), as_of, store)
 
 
 def update_country_list(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Replace the country list as a whole; stores ``country_list``."""
     store = _job_store(spark, root, "update_country_list", as_of)
     return refresh.update_country_list_job(Tables(spark, root), as_of, store)
 
 
 def fix_supporter_badges(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Expire supporter perks and purge supporter badges; stores both; returns new rights per user."""
     store = _job_store(spark, root, "fix_supporter_badges", as_of)
     users = refresh.fix_supporter_badges_job(Tables(spark, root), as_of, store)
     return users.select("id", "privileges", "can_custom_badge")
@@ -233,6 +269,7 @@ def fix_supporter_badges(spark: SparkSession, root: str, as_of: int = DEFAULT_AS
 
 def update_submitted_score_counts(spark: SparkSession, root: str,
                                   schema: str = C.DEFAULT_LIVE_SCHEMA) -> DataFrame:
+    """Counters per variant; fails before anything is published if one is missing."""
     store = _job_store(spark, root, "update_submitted_score_counts", 0)
     return refresh.update_submitted_score_counts_job(
         Tables(spark, root), store, refresh.RefreshOptions(live_schema=schema)
@@ -241,6 +278,7 @@ def update_submitted_score_counts(spark: SparkSession, root: str,
 
 def freeze_expired_timers(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                           actor: str = C.DEFAULT_ACTOR) -> DataFrame:
+    """Apply due freeze timers: restrict, audit, announce and evict."""
     t = Tables(spark, root)
     store = _job_store(spark, root, "freeze_expired_timers", as_of)
     return refresh.freeze_expired_timers_job(
@@ -249,12 +287,14 @@ def freeze_expired_timers(spark: SparkSession, root: str, as_of: int = DEFAULT_A
 
 
 def update_top_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Record play per variant; stores ``top_plays``."""
     store = _job_store(spark, root, "update_top_plays", 0)
     return refresh.update_top_plays_job(Tables(spark, root), store)
 
 
 def update_homepage_cache(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                           site_prefix: str = C.DEFAULT_SITE_PREFIX) -> DataFrame:
+    """Homepage caches: stores ``feed_payloads``, ``site_totals`` and ``homepage_cache``."""
     store = _job_store(spark, root, "update_homepage_cache", as_of)
     return refresh.update_homepage_cache_job(
         Tables(spark, root), as_of, store, refresh.RefreshOptions(site_prefix=site_prefix)
@@ -262,6 +302,7 @@ def update_homepage_cache(spark: SparkSession, root: str, as_of: int = DEFAULT_A
 
 
 def feed_payloads(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """The 17 feed payloads of the homepage at ``as_of``."""
     return refresh.homepage_payloads(Tables(spark, root), as_of)
 
 
@@ -281,14 +322,17 @@ def cache_snapshot(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
 
 
 def cron_run(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Run all seven jobs at ``as_of`` and publish the run's 35 cache entries."""
     return refresh.run_refresh(spark, root, as_of)
 
 
 def restart_run(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF, stop_after: int = 4) -> DataFrame:
+    """Start a run, stop it after ``stop_after`` jobs, then run it again to the end."""
     return refresh.resume_refresh(spark, root, as_of, stop_after)
 
 
 def write_snapshot(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Persist a complete run and list what it stored: table, kind, rows, path."""
     return refresh.snapshot_manifest(spark, root, as_of)
 
 
@@ -297,6 +341,7 @@ def write_snapshot(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -
 
 def board_history_replay(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                          t0: int | None = None) -> DataFrame:
+    """Board state after every half-hourly refresh from ``t0`` (default: a day earlier) to ``as_of``."""
     t = Tables(spark, root)
     start = as_of - C.DAY if t0 is None else t0
     return replay.board_history_replay(t.users, t.user_stats, t.board_entries, start, as_of)
@@ -304,6 +349,7 @@ def board_history_replay(spark: SparkSession, root: str, as_of: int = DEFAULT_AS
 
 def freeze_timer_replay(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                         t0: int | None = None) -> DataFrame:
+    """When each account was restricted by the half-hourly freeze job from ``t0`` to ``as_of``."""
     start = as_of - C.DAY if t0 is None else t0
     return replay.freeze_timer_replay(Tables(spark, root).users, start, as_of)
 
@@ -312,21 +358,25 @@ def freeze_timer_replay(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_
 
 
 def approx_trending_beatmaps(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """The ten most played listed levels of the week; only pruned candidates are counted exactly."""
     t = Tables(spark, root)
     return approx.approx_trending_beatmaps(_scores(t), t.beatmaps, as_of)
 
 
 def approx_board_pp_quantiles(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Median, 90th and 99th percentile pp of each global board."""
     t = Tables(spark, root)
     return approx.approx_board_pp_quantiles(t.users, t.user_stats, as_of)
 
 
 def approx_distinct_players_per_map(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Distinct players per listed level over the week before ``as_of``."""
     t = Tables(spark, root)
     return approx.approx_distinct_players_per_map(_scores(t), t.beatmaps, as_of)
 
 
 def approx_active_players_per_country(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Estimated distinct active public players per country (HyperLogLog++)."""
     t = Tables(spark, root)
     return stats.approx_active_players_per_country(t.users, t.user_stats, as_of)
 
