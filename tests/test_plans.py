@@ -59,3 +59,26 @@ def test_only_constant_dimensions_are_hinted_for_broadcast(spark):
     # every explicit broadcast hint in the plan is on one of the tiny constant tables
     hinted = optimized_of(df).count("broadcast")
     assert hinted <= 1
+
+
+def test_first_place_join_prunes_plays_with_bloom_filters_at_scale(spark):
+    """With large inputs (no broadcast possible), every score table scan gets a runtime
+    Bloom filter on the first-place ids before the shuffle."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1KB",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        plan = optimized_of(Q.recent_first_places(spark, data_dir("sf0.001")))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    pruned_id_scans = [line for line in plan.split("\n") if "might_contain" in line and "xxhash64(id#" in line]
+    assert len(pruned_id_scans) == 3
