@@ -177,3 +177,28 @@ def test_estimates_within_their_bounds(spark):
         slack = max(1, 0.01 * len(values))
         positions = [i + 1 for i, v in enumerate(values) if v == r.pp]
         assert any(abs(p - target) <= slack for p in positions)
+
+
+def test_resume_inside_the_freeze_job(spark, fresh_state):
+    """A run that stopped after committing only some outputs of the freeze job resumes
+    to the state of an uninterrupted run, with audit ids and events written once."""
+    from rankforge.plans.runs import RunStore
+
+    root = data_dir("sf0.001")
+    clean = refresh.run_refresh(spark, root, T, state_dir=fresh_state + "/clean")
+    partial = fresh_state + "/partial"
+    try:
+        refresh.run_refresh(spark, root, T, state_dir=partial, max_steps=4)
+    except refresh.RunStopped:
+        pass
+    store = RunStore(spark, partial, T)
+    t0 = refresh._state_tables(Tables(spark, root), store)
+    users1 = store.load("users_after_supporters")
+    store.save("audit_rows", accounts.freeze_audit_log(users1, t0.admin_logs, T, C.DEFAULT_ACTOR))
+    store.save("events", accounts.ban_events(users1, T))
+    assert not store.is_complete()
+    resumed = refresh.run_refresh(spark, root, T, state_dir=partial)
+    assert rows(resumed) == rows(clean)
+    done = RunStore(spark, fresh_state + "/clean", T)
+    for table in ("boards", "users", "audit_rows", "events", "audit_high_water", "restricted"):
+        assert rows(store.load(table)) == rows(done.load(table)), table
