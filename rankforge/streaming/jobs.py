@@ -14,7 +14,8 @@ so stopping and restarting neither loses nor repeats rows:
   from version ``n - 1`` plus the batch, so a replayed batch rewrites the
   same version;
 * side effects with ids (audit rows) are written per batch id, and their
-  ids continue from the rows of earlier batches only.
+  ids continue from the high-water mark the previous batch left, so a
+  replayed batch gets the same ids.
 
 No stream uses a watermark: late rows may be arbitrarily old and must still
 count. Keyed state (de-duplication, joins) therefore grows with the number
