@@ -82,3 +82,9 @@ def test_first_place_join_prunes_plays_with_bloom_filters_at_scale(spark):
                 spark.conf.set(k, v)
     pruned_id_scans = [line for line in plan.split("\n") if "might_contain" in line and "xxhash64(id#" in line]
     assert len(pruned_id_scans) == 3
+
+
+@pytest.mark.parametrize("name", ["leaderboard_ranks", "user_rank_lookup", "board_top_n", "country_top_n"])
+def test_rankings_never_gather_a_board_in_one_partition(spark, name):
+    df = getattr(Q, name)(spark, data_dir("sf0.001"))
+    assert "SinglePartition" not in plan_of(df)
