@@ -7,11 +7,16 @@ piece. Texts themselves are reported as digests.
 
 from __future__ import annotations
 
+import os
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.llm import quality, simhash
+from rankforge.llm import contamination, packing, quality, simhash, token_store
 from rankforge.llm.line_index import LineIndex
+from rankforge.plans.storage import state_root
 
 MIN_SHARED_DOCUMENTS = 10
 
@@ -20,6 +25,10 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements and quality verdict of every document."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
@@ -45,3 +54,35 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.groups(documents.select("doc_id", simhash.fingerprint("text").alias("fp"))).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the benchmark passages it holds and whether they contaminate it."""
+    found = contamination.find_passages(
+        table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark")
+    )
+    return found.select(
+        "doc_id", "n_words", contamination.hit_words("hit").alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+    ).withColumn("contaminated", contamination.contaminated("n_hit", "n_words"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document as pieces of training sequences of 2048 tokens.
+
+    ``tokenizers`` is the folder of tokenizer files; the default is that of the
+    environment variable TOKENIZER_DIR.
+    """
+    pieces = packing.pack(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def stored_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's place and token ids, read back from a newly written token store."""
+    store = posixpath.join(state_root(spark), "token-store", uuid.uuid4().hex)
+    documents = table(spark, folder, "documents")
+    token_store.write_store(documents, store, tokenizer_file("word_bpe_49k.json", tokenizers))
+    return token_store.read_store(spark, store).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )

@@ -128,3 +128,15 @@ def groups(fingerprints: DataFrame, distance: int = 2) -> DataFrame:
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(smallest, "root").select("fp", "component_id")
     return fingerprints.join(named, "fp")
+
+
+def without_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
+    """``documents`` with one document of each group of near-equal ones, that of the smallest ``doc_id``.
+
+    Rows that repeat an id are one document and stay or go together. A row
+    without an id cannot be told from others and stays.
+    """
+    found = groups(documents.select("doc_id", fingerprint("text", shingle).alias("fp")), distance)
+    return documents.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(
+        documents.columns
+    )
