@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.plans.storage import state_root
+from rankforge.plans.storage import reliable_checkpoint, state_root
 
 FAN_OUT = 4
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -93,9 +93,9 @@ class LineIndex:
         text = F.coalesce(F.col("text"), F.lit(""))
         named = F.struct(F.xxhash64(text).alias("high"), F.xxhash64(F.lit(1), text).alias("low"))
         lines = documents.select(named.alias("of"), F.posexplode(line_keys(F.col("text"))).alias("at", "line"))
-        hits = lines.where("line != ''").select("of", "at", *_hashes("line")).join(
-            self.frequent(min_documents), _KEY, "left_semi"
-        )
+        # Stored first: the join can then split the rows of a very common line over tasks.
+        frequent = reliable_checkpoint(self.frequent(min_documents))
+        hits = lines.where("line != ''").select("of", "at", *_hashes("line")).join(frequent, _KEY, "left_semi")
         dropped = hits.groupBy("of").agg(F.sort_array(F.collect_set("at")).alias("_dropped")).select(
             F.col("of.high").alias("_high"), F.col("of.low").alias("_low"), "_dropped"
         )

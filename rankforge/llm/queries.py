@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.llm import contamination, packing, quality, simhash, token_store
+from rankforge.llm import contamination, html, packing, quality, simhash, token_store
 from rankforge.llm.line_index import LineIndex
 from rankforge.plans.storage import state_root
 
@@ -29,6 +29,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, folder, "pages")
+    return pages.select("page_id", "url", html.extract("html").alias("text")).withColumn(
+        "n_chars", F.length("text").cast("bigint")
+    )
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements and quality verdict of every document."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
