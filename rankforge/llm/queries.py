@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.llm import contamination, html, packing, quality, simhash, token_store
+from rankforge.llm import contamination, html, language, packing, quality, simhash, token_store
 from rankforge.llm.line_index import LineIndex
 from rankforge.plans.storage import state_root
 
@@ -94,3 +94,18 @@ def stored_tokens(spark: SparkSession, folder: str, tokenizers: str | None = Non
     return token_store.read_store(spark, store).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document.
+
+    A quarter of the documents, chosen by a checksum of their id, is held out:
+    the model never learns from them.
+    """
+    documents = table(spark, folder, "documents").select("doc_id", "text", "lang").withColumn(
+        "fold", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    )
+    model = language.train(documents.where("fold != 2"))
+    return documents.select(
+        "doc_id", F.coalesce(F.col("fold") == 2, F.lit(False)).alias("held_out"), language.identify("text", model).alias("r")
+    ).select("doc_id", "held_out", "r.*")

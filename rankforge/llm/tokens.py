@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 END_ID = 1
 #: Pieces remembered by each Python worker, at some 200 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 _PIECE = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 #: Other white space: cutting next to it could split a run that the tokenizer keeps whole.
