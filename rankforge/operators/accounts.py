@@ -109,6 +109,37 @@ def restrict_expired_freezes(users: DataFrame, as_of: int) -> DataFrame:
     )
 
 
+def applied_freezes(users: DataFrame, earlier: DataFrame | None, as_of: int) -> DataFrame:
+    """The deadlines applied so far: those due at ``as_of`` and those of earlier runs.
+
+    One row per account and deadline (``user_id``, ``deadline``, ``restricted_at``).
+    """
+    now = due_users(users, as_of).select(
+        F.col("id").alias("user_id"), F.col("frozen").alias("deadline"),
+        F.lit(as_of).cast("bigint").alias("restricted_at"),
+    )
+    return now if earlier is None else now.unionByName(earlier)
+
+
+def with_applied_freezes(users: DataFrame, applied: DataFrame) -> DataFrame:
+    """Current accounts, with deadlines that an earlier run applied left as it set them.
+
+    The source still shows such a deadline; applying it again would restrict
+    the account twice. A new deadline of the same account is not affected.
+    """
+    done = applied.groupBy(F.col("user_id").alias("_uid"), F.col("deadline").alias("_deadline")).agg(
+        F.max("restricted_at").alias("_at")
+    )
+    joined = users.join(done, (users["id"] == done["_uid"]) & (users["frozen"] == done["_deadline"]), "left")
+    was_applied = F.col("_at").isNotNull()
+    changed = {
+        "privileges": F.when(was_applied, X.clear_bits("privileges", C.PRIV_PUBLIC)).otherwise(F.col("privileges")),
+        "frozen": F.when(was_applied, F.lit(0).cast("bigint")).otherwise(F.col("frozen")),
+        "ban_datetime": F.coalesce("_at", "ban_datetime"),
+    }
+    return joined.select(*(changed[c].alias(c) if c in changed else c for c in users.columns))
+
+
 def restrictions(users: DataFrame, as_of: int) -> DataFrame:
     """One row per due user with privileges before and after restriction."""
     return due_users(users, as_of).select(

@@ -65,41 +65,3 @@ def approx_distinct_players_per_map(score_tables: Sequence[DataFrame], beatmaps:
     return per_hash.join(maps, "beatmap_md5", "inner").select(
         "beatmap_id", F.col("_players").cast("double").alias("players")
     )
-
-
-def approx_trending_beatmaps(score_tables: Sequence[DataFrame], beatmaps: DataFrame, as_of: int,
-                             k: int = C.FEED_LENGTH) -> DataFrame:
-    """The ``k`` most played listed levels of the week (see module docstring)."""
-    def in_week(df: DataFrame):
-        return X.since(df["time"], as_of, C.WEEK)
-
-    maps = listed_maps(beatmaps)
-    raw = (
-        tag_variants(score_tables, ["beatmap_md5"], where=in_week)
-        .groupBy("beatmap_md5")
-        .agg(F.count(F.lit(1)).alias("raw"))
-        .join(maps.select("beatmap_md5", "beatmap_id"), "beatmap_md5", "inner")
-    )
-    raw_leaders = raw.orderBy(F.col("raw").desc(), F.col("beatmap_id").asc()).limit(k).select("beatmap_md5")
-
-    def exact_counts(hashes: DataFrame) -> DataFrame:
-        week = tag_variants(score_tables, ["id", "beatmap_md5"], where=in_week)
-        only = week.join(hashes, "beatmap_md5", "left_semi").distinct()
-        return only.groupBy("beatmap_md5").agg(
-            F.count(F.lit(1)).alias("play_count")
-        )
-
-    # the k-th largest exact count among the raw leaders bounds the true k-th from below
-    leaders_exact = exact_counts(raw_leaders).join(maps, "beatmap_md5", "inner")
-    bound = leaders_exact.select(F.coalesce(F.min("play_count"), F.lit(0)).cast("bigint")).scalar()
-    candidates = raw.filter(F.col("raw") >= bound).select("beatmap_md5").distinct()
-    counts = exact_counts(candidates).join(maps, "beatmap_md5", "inner")
-    w = Window.orderBy(F.col("play_count").desc(), F.col("beatmap_id").asc())
-    return (
-        counts.withColumn("position", F.row_number().over(w).cast("int"))
-        .filter(F.col("position") <= k)
-        .select(
-            "beatmap_id", "position", "beatmapset_id", "song_name",
-            F.col("play_count").cast("double").alias("play_count"),
-        )
-    )

@@ -162,48 +162,31 @@ def top_plays(score_tables: Sequence[DataFrame], users: DataFrame, beatmaps: Dat
     """Per variant, the highest-pp counted std play on a ranked level.
 
     The player must be public and whitelisted for the variant. Ties go to
-    the lowest score id. Each player's best play per level, then per
-    variant, is found by aggregations (partial in every task, so heavy
-    players and hot levels are no hot spot) before the level and account
-    joins. A variant without any qualifying play gives pp 0, user 0 and an
-    empty name.
+    the lowest score id. Only the first row per variant is wanted, so every
+    task keeps one candidate per variant before the shuffle. A variant without
+    any qualifying play gives pp 0, user 0 and an empty name.
     """
-    spark = users.sparkSession
+    variants = F.broadcast(C.variants_df(users.sparkSession))
     # No de-duplication: a repeated play row cannot change a best-play pick.
     counted = tag_variants(
         score_tables,
         ["id", "userid", "beatmap_md5", "pp"],
         where=lambda df: (df["play_mode"] == 0) & (df["completed"] == C.COMPLETED_COUNTED),
     )
-    order_key = F.struct((-F.col("pp")).alias("neg_pp"), F.col("id").alias("id"))
-    # best play per player and level first: a level drawing a large share of
-    # all plays then reaches the join on its hash with one row per player
-    per_level = counted.groupBy("rx", "userid", "beatmap_md5").agg(
-        F.min_by(F.struct("pp", "id"), order_key).alias("best")
-    )
-    ranked_maps = beatmaps.filter(F.col("ranked") == C.RANKED).select(F.col("beatmap_md5").alias("_md5"))
-    on_ranked = per_level.join(ranked_maps, F.col("beatmap_md5") == F.col("_md5"), "left_semi")
-    best_per_player = on_ranked.groupBy("rx", "userid").agg(
-        F.min_by(
-            F.col("best"), F.struct((-F.col("best.pp")).alias("neg_pp"), F.col("best.id").alias("id"))
-        ).alias("best")
-    )
-    variants = F.broadcast(C.variants_df(spark))
-    accounts = users.filter(X.is_public("privileges")).select(
-        F.col("id").alias("_uid"), "username", "whitelist"
-    )
-    allowed = best_per_player.join(accounts, F.col("userid") == F.col("_uid"), "inner").join(
-        variants.select(F.col("rx").alias("_vrx"), "whitelist_bit"), F.col("rx") == F.col("_vrx"), "inner"
-    ).filter(F.col("whitelist").bitwiseAND(F.col("whitelist_bit")) != 0)
-    best = allowed.groupBy("rx").agg(
-        F.min_by(
-            F.struct(F.col("best.pp").alias("pp"), F.col("userid"), F.col("username")),
-            F.struct((-F.col("best.pp")).alias("neg_pp"), F.col("best.id").alias("id")),
-        ).alias("top")
+    ranked_maps = beatmaps.filter(F.col("ranked") == C.RANKED).select("beatmap_md5")
+    accounts = users.filter(X.is_public("privileges")).select(F.col("id").alias("userid"), "username", "whitelist")
+    allowed = (
+        counted.join(ranked_maps, "beatmap_md5", "left_semi").join(accounts, "userid")
+        .join(variants.select("rx", "whitelist_bit"), "rx")
+        .filter(F.col("whitelist").bitwiseAND(F.col("whitelist_bit")) != 0)
+    )
+    best_first = Window.partitionBy("rx").orderBy(F.col("pp").desc(), F.col("id").asc())
+    best = allowed.withColumn("place", F.row_number().over(best_first)).filter("place <= 1").select(
+        "rx", "pp", "userid", "username"
     )
     return variants.join(best, "rx", "left").select(
         "score_table",
-        F.coalesce(X.round_half_even("top.pp"), F.lit(0).cast("bigint")).alias("pp"),
-        F.coalesce(F.col("top.userid"), F.lit(0).cast("bigint")).alias("user_id"),
-        F.coalesce(F.col("top.username"), F.lit("")).alias("username"),
+        F.coalesce(X.round_half_even("pp"), F.lit(0).cast("bigint")).alias("pp"),
+        F.coalesce(F.col("userid"), F.lit(0).cast("bigint")).alias("user_id"),
+        F.coalesce(F.col("username"), F.lit("")).alias("username"),
     )

@@ -69,17 +69,15 @@ def feed_payloads(first_places: DataFrame, high_pp: DataFrame, trending: DataFra
 def homepage_entries(payloads: DataFrame, totals: DataFrame, site_prefix: str = C.DEFAULT_SITE_PREFIX) -> DataFrame:
     """The 23 homepage cache entries: feeds, default-mode aliases and totals."""
     p = site_prefix
-    feeds = payloads.select(
-        F.when(
-            F.col("feed") == "trending", F.lit(f"{p}:trending_beatmaps")
-        ).otherwise(F.concat_ws(":", F.lit(p), F.col("feed"), F.col("combined_mode").cast("string"))).alias("key"),
-        F.col("payload").alias("value"),
+    key = F.when(F.col("feed") == "trending", F.lit(f"{p}:trending_beatmaps")).otherwise(
+        F.concat_ws(":", F.lit(p), F.col("feed"), F.col("combined_mode").cast("string"))
     )
-    aliases = payloads.filter(F.col("combined_mode") == 0).select(
-        F.when(F.col("feed") == "first_places", F.lit(f"{p}:recent_first_places"))
-        .otherwise(F.lit(f"{p}:high_pp_plays_24h"))
-        .alias("key"),
-        F.col("payload").alias("value"),
+    alias = F.when(F.col("combined_mode") == 0, F.when(
+        F.col("feed") == "first_places", F.lit(f"{p}:recent_first_places")
+    ).otherwise(F.lit(f"{p}:high_pp_plays_24h")))
+    # Key and alias come from one row, so no feed is computed twice.
+    feeds = payloads.select(
+        F.explode(F.array_compact(F.array(key, alias))).alias("key"), F.col("payload").alias("value")
     )
     total_cols = ["registered_users", "ranked_beatmaps", "total_playtime_years", "new_registrations_24h"]
     totals_kv = totals.select(
@@ -90,7 +88,7 @@ def homepage_entries(payloads: DataFrame, totals: DataFrame, site_prefix: str =
             ])
         )
     )
-    return feeds.unionByName(aliases).unionByName(totals_kv)
+    return feeds.unionByName(totals_kv)
 
 
 def counter_entries(counts: DataFrame, board_prefix: str = C.DEFAULT_BOARD_PREFIX) -> DataFrame:

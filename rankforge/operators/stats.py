@@ -54,21 +54,6 @@ def country_distinct_players(users: DataFrame, user_stats: DataFrame, as_of: int
     )
 
 
-def approx_active_players_per_country(
-    users: DataFrame, user_stats: DataFrame, as_of: int, rsd: float = 0.005
-) -> DataFrame:
-    """Estimated distinct active public players per country (HyperLogLog++).
-
-    The per-mode pairs are not de-duplicated; the sketch does that, merged
-    from partial sketches in every task, so no shuffle of player ids is
-    needed. There are only as many sketches as countries.
-    """
-    pairs = _active_public(users, user_stats, as_of)
-    return pairs.groupBy(F.col("list_country").alias("country")).agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("players")
-    )
-
-
 def submitted_score_bounds(score_tables: Sequence[DataFrame]) -> DataFrame:
     """Per score table: highest stored id + 1 - the table's first id, and stored ids.
 

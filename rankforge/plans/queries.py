@@ -8,6 +8,7 @@ Time-dependent reports take the as-of time ``as_of`` in Unix seconds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankforge import config as C
 from rankforge.operators import accounts, approx, feeds, leaderboards as lb, levels, plays as pl, publish, stats
@@ -119,9 +120,11 @@ def country_distinct_players(spark: SparkSession, root: str, as_of: int = DEFAUL
 
 
 def purge_supporter_badges(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """Badge rows that stay after removing expired users' supporter badges."""
+    """Badge rows that stay after removing expired users' supporter badges; stores ``user_badges``."""
     t = Tables(spark, root)
-    return accounts.purge_supporter_badges(t.user_badges, t.users, as_of)
+    return _job_store(spark, root, "purge_supporter_badges", as_of).save_once(
+        "user_badges", lambda: accounts.purge_supporter_badges(t.user_badges, t.users, as_of)
+    )
 
 
 def fix_supporter_badges_result(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
@@ -137,28 +140,34 @@ def supporter_changes(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF
 
 
 def restrict_expired_freezes(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """Users with due freeze timers applied: public bit cleared, timer reset."""
+    """Users with due freeze timers applied: public bit cleared, timer reset; stores ``users``."""
     t = Tables(spark, root)
-    return accounts.restrict_expired_freezes(t.users, as_of).select("id", "privileges", "frozen", "ban_datetime")
+    return _job_store(spark, root, "restrict_expired_freezes", as_of).save_once(
+        "users", lambda: accounts.restrict_expired_freezes(t.users, as_of)
+    ).select("id", "privileges", "frozen", "ban_datetime")
 
 
 def freeze_audit_log(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                      actor: str = C.DEFAULT_ACTOR) -> DataFrame:
-    """Audit rows for the accounts restricted at ``as_of``."""
+    """Audit rows for the accounts restricted at ``as_of``; stores them as ``audit_rows``, once."""
     t = Tables(spark, root)
-    return accounts.freeze_audit_log(t.users, t.admin_logs, as_of, actor)
+    return _job_store(spark, root, "freeze_audit_log", as_of).save_once(
+        "audit_rows", lambda: accounts.freeze_audit_log(t.users, t.admin_logs, as_of, actor)
+    )
 
 
 def ban_events(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """Two outbox events per restricted account: a ban and a staff notice."""
+    """Two events per restricted account, a ban and a staff notice; stores them as ``events``, once."""
     t = Tables(spark, root)
-    return accounts.ban_events(t.users, as_of)
+    return _job_store(spark, root, "ban_events", as_of).save_once("events", lambda: accounts.ban_events(t.users, as_of))
 
 
 def evict_restricted(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """Board entries left after removing the accounts restricted at ``as_of``."""
+    """Board entries left after removing the accounts restricted at ``as_of``; stores ``boards``."""
     t = Tables(spark, root)
-    return accounts.evict_restricted(t.board_entries, t.users, as_of)
+    return _job_store(spark, root, "evict_restricted", as_of).save_once(
+        "boards", lambda: accounts.evict_restricted(t.board_entries, t.users, as_of)
+    )
 
 
 def restriction_fallout(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
@@ -249,9 +258,18 @@ def _job_store(spark: SparkSession, root: str, job: str, as_of: int) -> RunStore
 
 
 def recalc_ranks(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """Refresh all boards from the previous board state; stores ``boards_refreshed``."""
+    """Refresh all boards from the previous board state; stores ``boards_refreshed``.
+
+    The previous state is that of this job's latest run before ``as_of``, or
+    the source's boards on the first run.
+    """
     store = _job_store(spark, root, "recalc_ranks", as_of)
-    return refresh.recalc_ranks_job(Tables(spark, root), as_of, store)
+    t, last = Tables(spark, root), store.latest_complete_run()
+    boards = refresh.recalc_ranks_job(
+        t.override(board_entries=last.load("boards_refreshed")) if last else t, as_of, store
+    )
+    store.mark_complete()
+    return boards
 
 
 def update_country_list(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
@@ -268,28 +286,42 @@ def fix_supporter_badges(spark: SparkSession, root: str, as_of: int = DEFAULT_AS
 
 
 def update_submitted_score_counts(spark: SparkSession, root: str,
-                                  schema: str = C.DEFAULT_LIVE_SCHEMA) -> DataFrame:
-    """Counters per variant; fails before anything is published if one is missing."""
+                                  schema: str = C.DEFAULT_LIVE_SCHEMA,
+                                  board_prefix: str = C.DEFAULT_BOARD_PREFIX) -> DataFrame:
+    """Current counters per variant; publishes three entries as ``cache``.
+
+    Fails before anything is published if a counter is missing.
+    """
     store = _job_store(spark, root, "update_submitted_score_counts", 0)
-    return refresh.update_submitted_score_counts_job(
-        Tables(spark, root), store, refresh.RefreshOptions(live_schema=schema)
-    )
+    counts = store.save("submitted_counts", stats.submitted_score_counts(Tables(spark, root).table_counters, schema))
+    store.save("cache", publish.counter_entries(counts, board_prefix))
+    return counts
 
 
 def freeze_expired_timers(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                           actor: str = C.DEFAULT_ACTOR) -> DataFrame:
-    """Apply due freeze timers: restrict, audit, announce and evict."""
-    t = Tables(spark, root)
+    """Apply due freeze timers: restrict, audit, announce and evict.
+
+    Continues from this job's latest run before ``as_of``, so no deadline is
+    applied twice and audit ids never repeat.
+    """
     store = _job_store(spark, root, "freeze_expired_timers", as_of)
-    return refresh.freeze_expired_timers_job(
+    if store.is_complete():
+        return store.load("restricted")
+    t = refresh.state_tables(Tables(spark, root), store)
+    restricted = refresh.freeze_expired_timers_job(
         t, t.board_entries, as_of, store, refresh.RefreshOptions(actor=actor)
     )
+    store.mark_complete()
+    return restricted
 
 
-def update_top_plays(spark: SparkSession, root: str) -> DataFrame:
-    """Record play per variant; stores ``top_plays``."""
-    store = _job_store(spark, root, "update_top_plays", 0)
-    return refresh.update_top_plays_job(Tables(spark, root), store)
+def update_top_plays(spark: SparkSession, root: str, site_prefix: str = C.DEFAULT_SITE_PREFIX) -> DataFrame:
+    """Current record play per variant; publishes nine entries as ``cache``."""
+    store, t = _job_store(spark, root, "update_top_plays", 0), Tables(spark, root)
+    top = store.save("top_plays", feeds.top_plays(_scores(t), t.users, t.beatmaps))
+    store.save("cache", publish.top_play_entries(top, site_prefix))
+    return top
 
 
 def update_homepage_cache(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
@@ -358,9 +390,10 @@ def freeze_timer_replay(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_
 
 
 def approx_trending_beatmaps(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """The ten most played listed levels of the week; only pruned candidates are counted exactly."""
-    t = Tables(spark, root)
-    return approx.approx_trending_beatmaps(_scores(t), t.beatmaps, as_of)
+    """The ten most played listed levels of the week as an estimate; the exact count is faster than pruning."""
+    return trending_beatmaps(spark, root, as_of).select(
+        "beatmap_id", "position", "beatmapset_id", "song_name", F.col("play_count").cast("double").alias("play_count")
+    )
 
 
 def approx_board_pp_quantiles(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
@@ -376,9 +409,8 @@ def approx_distinct_players_per_map(spark: SparkSession, root: str, as_of: int =
 
 
 def approx_active_players_per_country(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """Estimated distinct active public players per country (HyperLogLog++)."""
-    t = Tables(spark, root)
-    return stats.approx_active_players_per_country(t.users, t.user_stats, as_of)
+    """Distinct active public players per country as an estimate; the exact count is as cheap."""
+    return country_distinct_players(spark, root, as_of).withColumn("players", F.col("players").cast("double"))
 
 
 # Loading

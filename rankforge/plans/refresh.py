@@ -112,6 +112,9 @@ def freeze_expired_timers_job(t: Tables, boards: DataFrame, as_of: int, store: R
     who was restricted, and a rerun at the same time reads them back
     instead of appending again.
     """
+    last = store.latest_complete_run()
+    applied = last.load("applied_freezes") if last else None
+
     def audit_rows() -> DataFrame:
         audit = store.save_once(
             "audit_rows", lambda: accounts.freeze_audit_log(t.users, t.admin_logs, as_of, opts.actor)
@@ -125,6 +128,7 @@ def freeze_expired_timers_job(t: Tables, boards: DataFrame, as_of: int, store: R
         lambda: store.save_once("events", lambda: accounts.ban_events(t.users, as_of)),
         lambda: store.save_once("boards", lambda: accounts.evict_restricted(boards, t.users, as_of)),
         lambda: store.save_once("users", lambda: accounts.restrict_expired_freezes(t.users, as_of)),
+        lambda: store.save_once("applied_freezes", lambda: accounts.applied_freezes(t.users, applied, as_of)),
     )
     return restricted
 
@@ -166,25 +170,21 @@ def update_homepage_cache_job(t: Tables, as_of: int, store: RunStore, opts: Refr
 # The full refresh.
 
 
-def _state_tables(t: Tables, store: RunStore) -> Tables:
+def state_tables(t: Tables, store: RunStore) -> Tables:
     """Source tables with the state left by the latest complete earlier run.
 
-    Boards, accounts and badges come from that run. Audit rows of each run
-    stay in that run's folder (the log is the source log plus every run's
-    ``audit_rows``); for numbering new rows only the ids matter.
+    Accounts and badges are always the current ones, so new accounts and staff
+    changes count at once. Only what the source cannot know is carried forward:
+    the boards, the freeze deadlines already applied and the highest audit id.
+    Supporter expiry needs no memory, as applying it again changes nothing.
     """
-    earlier = store.earlier_complete_runs()
-    if not earlier:
+    last = store.latest_complete_run()
+    if last is None:
         return t
-    last = earlier[-1]
-    # Only the highest id matters for new audit rows: the source log and the
-    # high-water mark the last run carried forward.
-    log_ids = t.admin_logs.select("id").unionByName(last.load("audit_high_water").select("id"))
     return t.override(
-        users=last.load("users"),
-        user_badges=last.load("user_badges"),
+        users=accounts.with_applied_freezes(t.users, last.load("applied_freezes")),
         board_entries=last.load("boards"),
-        admin_logs=log_ids,
+        admin_logs=t.admin_logs.select("id").unionByName(last.load("audit_high_water").select("id")),
     )
 
 
@@ -210,7 +210,7 @@ def run_refresh(
     if store.is_complete():
         return store.load("cache")
 
-    t0 = _state_tables(Tables(spark, source_dir), store)
+    t0 = state_tables(Tables(spark, source_dir), store)
     limit = 7 if max_steps is None else max_steps
 
     def stop_if_done(jobs_done: int) -> None:

@@ -2,7 +2,7 @@
 
 Layout under a state folder::
 
-    runs/T=<as_of>/<table>/     one Parquet table per output, with _SUCCESS
+    runs/T=<as_of>/<table>/     one Parquet table per output, with _COMMITTED
     runs/T=<as_of>/_COMPLETE    written last: the run is visible
 
 A run only reads state from complete runs strictly before its own time, so
@@ -65,18 +65,13 @@ class RunStore:
     def mark_complete(self) -> None:
         S.touch(self.spark, os.path.join(self.folder, S.COMPLETE_MARKER), str(self.as_of))
 
-    def earlier_complete_runs(self) -> list["RunStore"]:
-        """Complete runs strictly before this one, oldest first."""
-        runs = []
-        for name in S.list_dirs(self.spark, os.path.join(self.state_dir, "runs")):
-            if not name.startswith(RUN_PREFIX):
-                continue
-            try:
-                t = int(name[len(RUN_PREFIX):])
-            except ValueError:
-                continue
+    def latest_complete_run(self) -> "RunStore | None":
+        """The newest complete run strictly before this one; older folders are not looked at."""
+        names = S.list_dirs(self.spark, os.path.join(self.state_dir, "runs"))
+        times = (n.removeprefix(RUN_PREFIX) for n in names if n.startswith(RUN_PREFIX))
+        for t in sorted((int(t) for t in times if t.isdigit()), reverse=True):
             if t < self.as_of:
                 store = RunStore(self.spark, self.state_dir, t)
                 if store.is_complete():
-                    runs.append(store)
-        return sorted(runs, key=lambda r: r.as_of)
+                    return store
+        return None

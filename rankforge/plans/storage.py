@@ -6,9 +6,9 @@ application inside the session's checkpoint folder (``spark.checkpoint.dir``).
 Nothing here falls back to a machine-local temporary folder.
 
 Writes follow one rule: a folder becomes visible to readers only once it is
-complete. A table is written with Spark's committer (which leaves a
-``_SUCCESS`` marker) and a run folder gets a ``_COMPLETE`` marker written
-last. Readers ignore folders without their marker.
+complete. A table gets a ``_COMMITTED`` marker after its files (Spark's own
+``_SUCCESS`` file can be switched off) and a run folder a ``_COMPLETE`` marker
+written last. Readers ignore folders without their marker.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 STATE_DIR_CONF = "rankforge.state.dir"
 COMPLETE_MARKER = "_COMPLETE"
+TABLE_MARKER = "_COMMITTED"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -106,15 +107,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet, replacing any earlier, possibly partial, copy."""
     df.write.mode("overwrite").parquet(path)
+    touch(df.sparkSession, os.path.join(path, TABLE_MARKER))
 
 
 def table_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table folder was fully committed."""
-    return exists(spark, os.path.join(path, "_SUCCESS"))
-
-
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    return exists(spark, os.path.join(path, TABLE_MARKER))

@@ -17,47 +17,27 @@ from pyspark.sql import functions as F
 
 from rankforge.plans import storage as S
 from rankforge.sources.schemas import KEY_COLUMNS, SOURCE_TABLES
-from rankforge.sources.tables import load_table
-
-
-def table_quality(df: DataFrame, key_columns: list[str] | tuple[str, ...]) -> DataFrame:
-    """Distinct rows of ``df`` with ``_copies`` (multiplicity) and ``_quarantined``."""
-    cols = df.columns
-    bad = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key_columns], F.lit(False))
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_quarantined", bad)
+from rankforge.sources.tables import load_table, table_path
 
 
 def load_tables(spark: SparkSession, source_dir: str, out_dir: str,
                 tables: tuple[str, ...] = SOURCE_TABLES) -> DataFrame:
     """Read, check and store every source table; return the per-table report.
 
-    ``out_dir/kept/<table>`` holds the rows the jobs use and
-    ``out_dir/quarantine/<table>`` the rows set aside (with their repeats).
+    ``out_dir/kept`` is a source folder for the jobs; ``out_dir/quarantine``
+    has the rows set aside, unchanged and with their repeats.
     """
     reports = []
     for name in tables:
         df = load_table(spark, source_dir, name)
-        grouped = S.reliable_checkpoint(table_quality(df, KEY_COLUMNS[name]))
-        cols = df.columns
-        S.write_table(grouped.filter(~F.col("_quarantined")).select(*cols), os.path.join(out_dir, "kept", name))
-        quarantined = grouped.filter("_quarantined").select(
-            *cols, F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_n")
-        ).drop("_n")
-        S.write_table(quarantined, os.path.join(out_dir, "quarantine", name))
-        report = grouped.agg(
-            F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_read"),
-            F.coalesce(F.sum(F.when(F.col("_quarantined"), F.col("_copies"))), F.lit(0))
-            .cast("bigint")
-            .alias("rows_quarantined"),
-            F.coalesce(F.sum(F.when(~F.col("_quarantined"), F.col("_copies") - 1)), F.lit(0))
-            .cast("bigint")
-            .alias("rows_repeated"),
-        ).select(
-            F.lit(name).alias("table_name"),
-            "rows_read",
-            "rows_quarantined",
-            "rows_repeated",
-            (F.col("rows_read") - F.col("rows_quarantined") - F.col("rows_repeated")).alias("rows_kept"),
-        )
-        reports.append(report)
+        keyless = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in KEY_COLUMNS[name]])
+        kept = table_path(os.path.join(out_dir, "kept"), name)
+        S.write_table(df.filter(~keyless).distinct(), kept)
+        S.write_table(df.filter(keyless), table_path(os.path.join(out_dir, "quarantine"), name))
+        read = df.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(keyless).alias("rows_quarantined"))
+        stored = spark.read.schema(df.schema).parquet(kept).agg(F.count(F.lit(1)).alias("rows_kept"))
+        reports.append(read.crossJoin(stored).select(  # one row each
+            F.lit(name).alias("table_name"), "rows_read", "rows_quarantined",
+            (F.col("rows_read") - F.col("rows_quarantined") - F.col("rows_kept")).alias("rows_repeated"), "rows_kept",
+        ))
     return reduce(lambda a, b: a.unionByName(b), reports)

@@ -67,10 +67,3 @@ KEY_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 SOURCE_TABLES = tuple(SCHEMAS)
-
-# Output tables written by a refresh.
-PLAYS_SCHEMA = _struct("rx INT, " + SCORE_COLUMNS)
-BOARDS_SCHEMA = SCHEMAS["board_entries"]
-COUNTRY_LIST_SCHEMA = _struct("country STRING, user_count BIGINT")
-EVENTS_SCHEMA = _struct("kind STRING, user_id BIGINT, payload STRING, datetime BIGINT")
-CACHE_SCHEMA = _struct("key STRING, value STRING")

@@ -22,8 +22,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table with its declared column types."""
+    """Read one source table with its declared column types; a missing column fails."""
     schema = SCHEMAS[name]
+    missing = set(schema.names) - set(spark.read.parquet(table_path(root, name)).columns)
+    if missing:
+        raise ValueError(f"{table_path(root, name)} lacks the columns {', '.join(sorted(missing))}")
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 

@@ -103,6 +103,13 @@ def _complete(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(out)
 
 
+def _previous(spark: SparkSession, path: str) -> DataFrame:
+    """What the batch before stored; starting anew without it would lose its rows."""
+    if not S.table_complete(spark, path):
+        raise RuntimeError(f"the state of the previous batch is missing: {path}")
+    return spark.read.parquet(path)
+
+
 def _latest_version(spark: SparkSession, folder: str) -> str | None:
     versions = [
         d for d in S.list_dirs(spark, folder)
@@ -121,7 +128,7 @@ def _top_k_state(df: DataFrame, folder: str, name: str, merge: Callable[[DataFra
 
     def write(batch: DataFrame, batch_id: int) -> None:
         prev_path = os.path.join(state, f"v={batch_id - 1}")
-        prev = spark.read.parquet(prev_path) if S.table_complete(spark, prev_path) else empty
+        prev = _previous(spark, prev_path) if batch_id else empty
         S.write_table(merge(prev.unionByName(batch)), os.path.join(state, f"v={batch_id}"))
 
     _run(df.writeStream.outputMode("append").foreachBatch(write), os.path.join(folder, "checkpoints", name))
@@ -311,8 +318,8 @@ def stream_freeze_restrictions(spark: SparkSession, root: str, as_of: int = DEFA
         """Source log ids plus the high-water mark left by the previous batch."""
         ids = t.admin_logs.select("id")
         previous = out("high_water", batch_id - 1)
-        if batch_id > 0 and S.table_complete(spark, previous):
-            ids = ids.unionByName(spark.read.parquet(previous).select("id"))
+        if batch_id:
+            ids = ids.unionByName(_previous(spark, previous).select("id"))
         return ids
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -9,7 +9,7 @@ from rankforge.operators import expected_sql as E
 from rankforge.plans import queries as Q
 from rankforge.streaming import jobs as S
 
-from conftest import assert_same_rows, data_dir, duck_over
+from comparing import assert_same_rows, data_dir, duck_over
 
 T = Q.DEFAULT_AS_OF
 

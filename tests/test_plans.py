@@ -7,7 +7,7 @@ import pytest
 
 from rankforge.plans import queries as Q
 
-from conftest import data_dir
+from comparing import data_dir
 
 PLANNED = [
     "rank_eligibility", "global_leaderboards", "country_leaderboards", "leaderboard_changes",

@@ -14,7 +14,7 @@ from rankforge.operators import accounts, leaderboards as lb
 from rankforge.plans import queries as Q, refresh, replay
 from rankforge.sources.tables import Tables
 
-from conftest import data_dir, duck_over, normalised
+from comparing import data_dir, duck_over, normalised
 
 T = Q.DEFAULT_AS_OF
 
@@ -192,7 +192,7 @@ def test_resume_inside_the_freeze_job(spark, fresh_state):
     except refresh.RunStopped:
         pass
     store = RunStore(spark, partial, T)
-    t0 = refresh._state_tables(Tables(spark, root), store)
+    t0 = refresh.state_tables(Tables(spark, root), store)
     users1 = store.load("users_after_supporters")
     store.save("audit_rows", accounts.freeze_audit_log(users1, t0.admin_logs, T, C.DEFAULT_ACTOR))
     store.save("events", accounts.ban_events(users1, T))

@@ -13,7 +13,7 @@ from rankforge.sources import quality
 from rankforge.sources.schemas import SCHEMAS, SOURCE_TABLES
 from rankforge.sources.tables import load_table
 
-from conftest import data_dir
+from comparing import data_dir
 
 T = Q.DEFAULT_AS_OF
 
@@ -69,8 +69,8 @@ def test_load_report_quarantines_and_counts_repeats(spark, fresh_state):
     report = {r.table_name: r for r in quality.load_tables(spark, root, out).collect()}
     r = report["scores"]
     assert (r.rows_read, r.rows_quarantined, r.rows_repeated, r.rows_kept) == (7, 2, 2, 3)
-    assert spark.read.parquet(os.path.join(out, "quarantine", "scores")).count() == 2
-    assert spark.read.parquet(os.path.join(out, "kept", "scores")).count() == 3
+    assert spark.read.parquet(os.path.join(out, "quarantine", "scores.parquet")).count() == 2
+    assert spark.read.parquet(os.path.join(out, "kept", "scores.parquet")).count() == 3
     users = report["users"]
     assert users.rows_read == users.rows_kept == load_table(spark, source, "users").count()
 

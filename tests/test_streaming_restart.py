@@ -15,7 +15,7 @@ from rankforge.sources.schemas import SOURCE_TABLES
 from rankforge.sources.tables import load_table
 from rankforge.streaming import jobs as S
 
-from conftest import assert_same_rows, data_dir, duck_over
+from comparing import assert_same_rows, data_dir, duck_over
 
 T = Q.DEFAULT_AS_OF
 PLAYS = {"scores", "scores_relax", "scores_ap"}
