@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.llm import contamination, html, language, packing, quality, simhash, token_store
+from rankforge.llm import contamination, html, language, packing, quality, repeats, simhash, token_store
 from rankforge.llm.line_index import LineIndex
 from rankforge.plans.storage import state_root
 
@@ -109,3 +109,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select(
         "doc_id", F.coalesce(F.col("fold") == 2, F.lit(False)).alias("held_out"), language.identify("text", model).alias("r")
     ).select("doc_id", "held_out", "r.*")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 200-byte strings that occur elsewhere in the corpus."""
+    cut = repeats.without_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return cut.select(
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"), "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
