@@ -8,9 +8,9 @@ anchors, and neighbouring strings mostly share theirs, so a *run* of strings
 with one anchor is one row.
 
 1. Runs whose anchor occurs once are unique and need nothing more.
-2. If all runs of an anchor are equal as a whole, all their strings repeat.
+2. Runs that are equal as a whole repeat with all their strings.
 3. Only for anchors with differing runs, such as at the ends of a copied
-   passage, are the strings themselves hashed and counted.
+   passage, are the strings themselves hashed and counted, once per distinct run.
 
 Every step is a join or an aggregation on hashes, so a passage found in a large
 share of all texts is a common key, never a group inside one task.
@@ -124,16 +124,20 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM
     anchors = runs.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("differ")
     ).where("n > 1").drop("n")
-    shared = reliable_checkpoint(runs.join(anchors, "anchor").groupBy(*_ID).agg(
-        F.collect_set(F.when(~F.col("differ"), F.struct("first", "last"))).alias("closed"),
-        F.collect_set(F.when(F.col("differ"), F.struct("first", "last"))).alias("open"),
+    shared = reliable_checkpoint(runs.join(anchors, "anchor").drop("anchor"))
+    place = F.struct("first", "last")
+    # Equal runs repeat as a whole, and one of them speaks for all when strings are compared.
+    equal = reliable_checkpoint(shared.where("differ").groupBy("whole").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(*_ID, "first", "last")).alias("one")
     ))
-    strings = reliable_checkpoint(
-        texts.join(shared.where(F.size("open") > 0).select(*_ID, "open"), _ID).select(*_ID, F.inline(_strings(length)))
-    )
+    copied = shared.where("differ").join(equal.where("n > 1").select("whole"), "whole", "left_semi")
+    closed = shared.where(~F.col("differ")).unionByName(copied).groupBy(*_ID).agg(F.collect_set(place).alias("closed"))
+    openly = equal.select("one.*").groupBy(*_ID).agg(F.collect_set(place).alias("open"))
+    one_each = texts.join(openly, _ID)
+    strings = one_each.select(*_ID, F.inline(_strings(length))).distinct()
     repeated = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
     hits = strings.join(repeated, "string", "left_semi").groupBy(*_ID).agg(F.collect_set("at").alias("hits"))
-    found = shared.select(*_ID, "closed").join(hits, _ID, "left").select(
+    found = closed.join(hits, _ID, "full").select(
         F.col("high").alias("_high"), F.col("low").alias("_low"), "closed", "hits"
     )
     plain = documents.drop("kept", "n_spans").select(F.struct("*").alias("row"), text.alias("text"), *named)
