@@ -1,9 +1,9 @@
 """Token ids of whole texts from a public tokenizer, as packed binary.
 
 Tokenizers of the BPE family never merge across the white space between
-words, and words repeat. :class:`Encoder` therefore cuts a text before white
-space and keeps the ids of the pieces it has seen, so that only new pieces
-reach the tokenizer.
+words, nor a word with the punctuation after it, and words repeat.
+:class:`Encoder` therefore cuts a text at these places and keeps the ids of the
+pieces it has seen, so that only new pieces reach the tokenizer.
 """
 
 from __future__ import annotations
@@ -19,13 +19,20 @@ END_ID = 1
 #: Pieces remembered by each Python worker, at some 200 bytes each.
 REMEMBERED = 500_000
 
-_PIECE = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
-#: Other white space: cutting next to it could split a run that the tokenizer keeps whole.
-_RARE_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: A word without the punctuation after it, or all up to the next white space.
+_PIECE = re.compile(r"[ \t\n\r]*[^\W_]++(?=[.,;:!?])|[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+#: Next to other white space a cut could split a run that the tokenizer keeps whole; the mark is for :class:`Encoder`.
+_UNCUT = re.compile(r"[\x01\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_MARK = " \x01"
 
 
 class Encoder(dict):
-    """Ids of text pieces as little-endian unsigned 32-bit numbers."""
+    """Ids of text pieces as little-endian unsigned 32-bit numbers.
+
+    New pieces of a text go to the tokenizer as one string, each followed by a
+    mark whose id tells where the piece ends: one call costs half as much as
+    one per piece.
+    """
 
     def __init__(self, path: str, remembered: int = REMEMBERED):
         super().__init__()
@@ -33,22 +40,33 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
+        self.mark = self._ids(_MARK)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def direct(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text straight from the tokenizer."""
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _learn(self, pieces: list[str]) -> None:
+        # White space decides by what follows it, and a piece without any in front could join the mark before it.
+        marked = [piece for piece in pieces if piece[0] in " \t\n\r" and not piece.isspace()]
+        ids = self._ids(_MARK.join([*marked, ""]))
+        ends = np.flatnonzero(ids == self.mark[-1]) + 1 if len(self.mark) else ids[:0]
+        if len(ends) == len(marked):
+            data, size = ids.tobytes(), 4 * len(self.mark)
+            ends = (4 * ends).tolist()
+            self.update(zip(marked, [data[a: b - size] for a, b in zip([0, *ends], ends)]))
+        self.update((piece, self._ids(piece).tobytes()) for piece in pieces if piece not in self)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, the same as without cutting it."""
-        if _RARE_SPACE.search(text):
-            return self.direct([text])[0]
+        if _UNCUT.search(text):
+            return self._ids(text).tobytes()
         pieces = _PIECE.findall(text)
         new = [piece for piece in set(pieces) if piece not in self]
         if len(self) + len(new) > self.remembered:
             self.clear()
             new = list(set(pieces))
-        self.update(zip(new, self.direct(new)))
+        if new:
+            self._learn(new)
         return b"".join(map(self.__getitem__, pieces))
 
 

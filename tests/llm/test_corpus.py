@@ -120,11 +120,12 @@ def test_repeated_strings_match_brute_force(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_encode_like_whole_texts(name):
     rng = random.Random(2)
-    marks = ["a", "É", " ", "  ", "\n", "\t", ".", ",", "'s", "1", "\r\n", "...", "<|endoftext|>", "\x0b", "\xa0", "日本", "́"]
-    encoder = Encoder(tokenizer(name), remembered=500)
+    marks = ["a", "É", " ", "  ", "\n", "\t", ".", ",", "'s", "1", "\r\n", "...", "½", "_", "\x01", "Σ", "<|endoftext|>", "\x0b", "\xa0", "日本", "́"]
+    encoder, plain = Encoder(tokenizer(name), remembered=500), Tokenizer.from_file(tokenizer(name))
+    plain.encode_special_tokens = True
     for _ in range(3000):
         text = "".join(rng.choices(marks, k=rng.randrange(25)))
-        assert encoder.encode(text) == encoder.direct([text])[0]
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_packing_places_every_token_once(spark):
