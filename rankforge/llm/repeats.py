@@ -142,9 +142,10 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM
     named = [F.xxhash64(text).alias("high"), F.xxhash64(F.lit(1), text).alias("low")]
     texts = documents.select(text.alias("text"), *named)
     runs = _stored(texts.select(*_ID, F.inline(_runs(length, gram))))
-    anchors = runs.groupBy("anchor").agg(
+    # Stored first, so that the join can split the runs of a very common anchor over tasks.
+    anchors = _stored(runs.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("differ")
-    ).where("n > 1").drop("n")
+    ).where("n > 1").drop("n"))
     shared = _stored(runs.join(anchors, "anchor").drop("anchor"))
     place = F.struct("first", "last")
     # Equal runs repeat as a whole, and one of them speaks for all when strings are compared.
