@@ -34,6 +34,8 @@ from rankforge.llm.tokens import END_ID, encoder
 TRAINING_DOCUMENTS = 1000
 DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 1 << 20
+#: Text pieces each Python worker remembers, at some 200 bytes each; writing a store needs little memory otherwise.
+REMEMBERED = 1_000_000
 #: Of each training document, so many bytes; a dictionary serves the start of an array.
 TRAINING_BYTES = 8 << 10
 
@@ -44,7 +46,7 @@ _BLOCKS = (
 
 
 def _ids(text: str | None, tokenizer_path: str) -> bytes:
-    return encoder(tokenizer_path).encode(text or "") + np.array([END_ID], "<u4").tobytes()
+    return encoder(tokenizer_path, REMEMBERED).encode(text or "") + np.array([END_ID], "<u4").tobytes()
 
 
 def _trained(documents: DataFrame, tokenizer_path: str) -> tuple[str, bytes]:

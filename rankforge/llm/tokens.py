@@ -71,6 +71,6 @@ class Encoder(dict):
 
 
 @cache
-def encoder(path: str) -> Encoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> Encoder:
     """The worker's encoder for a tokenizer file; tasks that follow each other share it."""
-    return Encoder(path)
+    return Encoder(path, remembered)
