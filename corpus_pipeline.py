@@ -14,15 +14,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.llm import contamination, packing, quality, queries, simhash
+from rankforge.llm import abuse, contamination, packing, quality, queries, simhash
 from rankforge.llm.line_index import LineIndex
 from rankforge.plans.storage import state_root
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    order = quality.rule_order(docs)
-    return docs.where(quality.assess("text", order)["kept"])
+    insults = abuse.learn(docs, queries.table(spark, folder, "labels"))
+    order = quality.rule_order(docs, insults=insults)
+    return docs.where(quality.assess("text", order, insults)["kept"])
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,15 +11,17 @@ the order, only the time does.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankforge.llm.arrays import (
-    LOWER, WHITE_SPACE, Texts, byte_hashes, covered, repeated, sliced, span_hashes,
+    WHITE_SPACE, Texts, byte_hashes, covered, repeated, sliced, span_hashes,
 )
 
 MIN_WORDS = 50
@@ -31,7 +33,8 @@ MIN_INSULTS = 2
 #: At least one insult for so many words.
 WORDS_PER_INSULT = 200
 
-#: Insults whose repeated use marks an abusive text.
+#: Beginnings of insults that are known without labelled documents; :func:`rankforge.llm.abuse.learn`
+#: adds those of any language. Their repeated use marks an abusive text.
 INSULTS = (
     "clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless",
 )
@@ -49,6 +52,7 @@ class Words(Texts):
 
     def __init__(self, texts: pa.Array):
         super().__init__(texts)
+        self.texts = texts
         self.in_word = ~WHITE_SPACE[self.data]
         self.starts, self.ends = self.runs(self.in_word)
         self.of = self.owner(self.starts)
@@ -96,15 +100,15 @@ def _odd_word_length(words: Words) -> np.ndarray:
     return (chars < WORD_LENGTH[0] * words.n_words) | (chars > WORD_LENGTH[1] * words.n_words)
 
 
-def _abusive(words: Words) -> np.ndarray:
-    folded = LOWER[words.data]
-    starts, ends = words.runs(_LETTER[folded])
-    listed = np.frombuffer("".join(INSULTS).encode(), np.uint8)
-    list_ends = np.cumsum([len(w) for w in INSULTS])
-    insults = byte_hashes(listed, list_ends - [len(w) for w in INSULTS], list_ends)
-    found = np.isin(byte_hashes(folded, starts, ends), insults)
-    n = np.bincount(words.owner(starts[found]), minlength=words.count)
-    return (n >= MIN_INSULTS) & (n * WORDS_PER_INSULT >= words.n_words)
+def telling_share(n, n_words):
+    """Whether ``n`` insults among so many words mark an abusive text; takes numbers or arrays."""
+    return (n >= MIN_INSULTS) & (n * WORDS_PER_INSULT >= n_words)
+
+
+def _abusive(words: Words, insults: Sequence[str] = INSULTS) -> np.ndarray:
+    spaced = pc.binary_join_element_wise(" ", pc.fill_null(words.texts, ""), "")
+    found = pc.count_substring_regex(spaced, rf"[^\pL](?:{'|'.join(insults)})", ignore_case=True)
+    return telling_share(found.to_numpy(zero_copy_only=False), words.n_words)
 
 
 #: Each rule takes texts and says which of them it rejects.
@@ -116,20 +120,25 @@ RULES: dict[str, Callable[[Words], np.ndarray]] = {
 }
 
 
-def rule_order(texts: DataFrame, fraction: float = 0.02) -> list[str]:
+def _rules(insults: Sequence[str]) -> dict[str, Callable[[Words], np.ndarray]]:
+    return RULES | {"abuse": partial(_abusive, insults=insults)}
+
+
+def rule_order(texts: DataFrame, fraction: float = 0.02, insults: Sequence[str] = INSULTS) -> list[str]:
     """The rules by rejected documents per second, measured on a sample of ``texts``.
 
     ``texts`` has the column ``text``. Tasks time the rules where the data
     lie; only one row per rule reaches the driver. With nothing to measure
     the order is that of :data:`RULES`.
     """
+    rules = _rules(insults)
 
     def trial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spent, rejected = dict.fromkeys(RULES, 0.0), dict.fromkeys(RULES, 0)
         for batch in batches:
             for part in sliced(batch.column(0)):
                 words = Words(part)
-                for name, rule in RULES.items():
+                for name, rule in rules.items():
                     began = time.perf_counter()
                     rejected[name] += int(rule(words).sum())
                     spent[name] += time.perf_counter() - began
@@ -146,14 +155,16 @@ def rule_order(texts: DataFrame, fraction: float = 0.02) -> list[str]:
     return sorted(RULES, key=lambda name: -rate.get(name, 0.0))
 
 
-def assess(text: Column | str, order: list[str]) -> Column:
+def assess(text: Column | str, order: list[str], insults: Sequence[str] = INSULTS) -> Column:
     """Measurements and verdict of each text as one struct column.
 
     Fields: the base measurements (:data:`MEASURES`), ``base_failed`` (under
     :data:`MIN_WORDS` words, or over half of the words in repeated three-word
     windows) and ``kept`` (passed the base rules and every rule in ``order``).
-    NULL and empty texts have no words and fail.
+    NULL and empty texts have no words and fail. ``insults`` are beginnings of
+    abusive words, letters only.
     """
+    rules = _rules(insults)
 
     @F.arrow_udf(f"struct<{MEASURES.replace(' ', ':').replace(',:', ',')},base_failed:boolean,kept:boolean>")
     def run(texts: pa.Array) -> pa.Array:
@@ -169,7 +180,7 @@ def assess(text: Column | str, order: list[str]) -> Column:
                 if not len(alive):
                     break
                 left = words if len(alive) == len(part) else Words(part.take(pa.array(alive)))
-                alive = alive[~RULES[name](left)]
+                alive = alive[~rules[name](left)]
             kept = np.zeros(len(part), bool)
             kept[alive] = True
             columns = {**out, "base_failed": failed, "kept": kept}

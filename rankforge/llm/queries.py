@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.llm import contamination, html, language, packing, quality, repeats, simhash, token_store
+from rankforge.llm import abuse, contamination, html, language, packing, quality, repeats, simhash, token_store
 from rankforge.llm.line_index import LineIndex
 from rankforge.plans.storage import state_root
 
@@ -39,10 +39,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements and quality verdict of every document."""
-    documents = table(spark, folder, "documents").select("doc_id", "text")
-    return documents.select("doc_id", quality.assess("text", quality.rule_order(documents)).alias("r")).select(
-        "doc_id", "r.*"
-    )
+    documents = table(spark, folder, "documents").select("doc_id", "lang", "text")
+    insults = abuse.learn(documents, table(spark, folder, "labels"))
+    order = quality.rule_order(documents, insults=insults)
+    return documents.select("doc_id", quality.assess("text", order, insults).alias("r")).select("doc_id", "r.*")
 
 
 def shared_line_removal(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from rankforge.llm import chat, contamination, html, language, packing, quality, repeats, simhash, token_store
+from rankforge.llm import chat, contamination, html, language, packing, quality, queries, repeats, simhash, token_store
 from rankforge.llm.components import connected_components
 from rankforge.llm.line_index import LineIndex
 from rankforge.llm.tokens import Encoder
@@ -194,3 +194,21 @@ def test_quality_verdict_does_not_depend_on_the_order(spark):
     for order in orders:
         kept = documents.select("n_words", quality.assess("text", order)["kept"].alias("kept")).where("kept").collect()
         assert [r.n_words for r in kept] == [1]
+
+
+def test_abuse_in_any_language_is_learned_from_labels(spark, tmp_path):
+    # The languages, their insults and the labels are made up for this test.
+    rng = random.Random(8)
+    insults = {"aa": ["Grobmux", "grobmuxen"], "bb": ["жабрук", "Жабруки"]}
+    documents, labels = [], []
+    for i in range(240):
+        lang, toxic = ("aa", "bb")[i % 2], i % 6 < 2
+        words = ["".join(rng.choices("abcdefgh" if lang == "aa" else "абвгдежз", k=5)) for _ in range(80)]
+        words[10:60:10] = rng.choices([f"«{w}»" for w in insults[lang]] if toxic else words, k=5)
+        documents.append((i, lang, " ".join(words)))
+        if i < 160:
+            labels.append((i, 1, int(toxic)))
+    spark.createDataFrame(documents, "doc_id bigint, lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id: r.kept for r in queries.document_quality(spark, str(tmp_path)).collect()}
+    assert kept == {i: i % 6 >= 2 for i in range(240)}
