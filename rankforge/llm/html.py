@@ -4,8 +4,9 @@ A page is cut into blocks, the stretches of text between block-level tags.
 The first pass decides each block on its own: parts of the page frame (menus,
 footers, forms and the like) and blocks full of links are boilerplate; long
 blocks with many function words are text. Short blocks, which look alike in
-menus and in articles, stay open. The second pass gives each open block the
-label of its nearest decided neighbours.
+menus and in articles, stay open, unless they are sentences in what the page
+marks as its main part. The second pass gives each open block the label of its
+nearest decided neighbours.
 """
 
 from __future__ import annotations
@@ -52,6 +53,7 @@ _FRAME_NAMES = re.compile(
     r"search|share|sharing|sidebar|social|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE,
 )
 _WORD = re.compile(r"[^\W\d_]+")
+_SENTENCE_END = re.compile(r"[.!?…;](?=\W|$)|[。！？؟।۔]")
 
 TEXT, OPEN, BOILERPLATE = 1, 0, -1
 
@@ -131,11 +133,12 @@ class _Blocks(HTMLParser):
                 self.linked += len(data.strip())
 
 
-def _first_pass(text: str, linked: int, frame: bool) -> int:
+def _first_pass(text: str, linked: int, frame: bool, main: bool) -> int:
     if frame or linked > MAX_LINK_SHARE * len(text):
         return BOILERPLATE
     if len(text) < SHORT:
-        return OPEN
+        # Where the page marks its main part, a sentence is text however short.
+        return TEXT if main and _SENTENCE_END.search(text) else OPEN
     words = _WORD.findall(text.lower())
     if sum(w in FUNCTION_WORDS for w in words) >= MIN_FUNCTION_WORDS * max(1, len(words)):
         return TEXT
@@ -166,14 +169,14 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    blocks = [(text, _first_pass(text, linked, frame), main) for text, linked, frame, main in page.blocks]
-    if any(main and label != BOILERPLATE for _, label, main in blocks):
-        # What a page marks as its main part is text but for the boilerplate in it,
-        # which says nothing about the blocks around it.
-        blocks = [(text, label, main) for text, label, main in blocks if main and label != BOILERPLATE]
-        return "\n".join(text for text, _, _ in blocks)
-    kept = _second_pass([label for _, label, _ in blocks])
-    return "\n".join(text for (text, _, _), keep in zip(blocks, kept) if keep)
+    labels = [_first_pass(*block) for block in page.blocks]
+    kept = _second_pass(labels)
+    # Menus and adverts around the main part say nothing about the open blocks in it.
+    inside = [i for i, (_, _, _, main) in enumerate(page.blocks) if main]
+    marked = [labels[i] for i in inside]
+    for i, keep in zip(inside, _second_pass(marked) if TEXT in marked else [label == OPEN for label in marked]):
+        kept[i] = keep
+    return "\n".join(text for (text, _, _, _), keep in zip(page.blocks, kept) if keep)
 
 
 def extract(html: Column | str) -> Column:

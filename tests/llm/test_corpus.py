@@ -177,6 +177,14 @@ def test_main_text_of_pages():
     assert html.main_text("") == html.main_text("<script>x</script>") == ""
 
 
+def test_article_tags_do_not_replace_the_block_rules():
+    long = "This is the text of the page and it goes on for a while with all of the words that make it one."
+    teasers = "<article><h3>Other</h3><p>A teaser.</p></article>" * 2
+    assert long in html.main_text(f"<div>{long}</div>{teasers}").split("\n")
+    links = "<ul><li><a href=x>One</a><li><a href=y>Two</a></ul>"
+    assert html.main_text(f"<article><p>{long}</p>{links}<p>Filed under</p>{links}</article>") == long
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(4)
     words = {"en": "the and with that this from have".split(), "de": "der und mit dass diese von haben".split()}
