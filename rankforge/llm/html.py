@@ -3,7 +3,7 @@
 A page is cut into blocks, the stretches of text between block-level tags.
 The first pass decides each block on its own: parts of the page frame (menus,
 footers, forms and the like) and blocks full of links are boilerplate; long
-blocks with many function words are text. Short blocks, which look alike in
+blocks with sentences or many function words are text. Short blocks, which look alike in
 menus and in articles, stay open, unless they are sentences in what the page
 marks as its main part. The second pass gives each open block the label of its
 nearest decided neighbours.
@@ -139,6 +139,8 @@ def _first_pass(text: str, linked: int, frame: bool, main: bool) -> int:
     if len(text) < SHORT:
         # Where the page marks its main part, a sentence is text however short.
         return TEXT if main and _SENTENCE_END.search(text) else OPEN
+    if _SENTENCE_END.search(text):
+        return TEXT  # in any language
     words = _WORD.findall(text.lower())
     if sum(w in FUNCTION_WORDS for w in words) >= MIN_FUNCTION_WORDS * max(1, len(words)):
         return TEXT
@@ -170,7 +172,8 @@ def main_text(html: str) -> str:
     page.close()
     page.end_block()
     labels = [_first_pass(*block) for block in page.blocks]
-    kept = _second_pass(labels)
+    # A page of short lines only, such as verse, has no block that is surely text.
+    kept = _second_pass(labels) if TEXT in labels else [label == OPEN for label in labels]
     # Menus and adverts around the main part say nothing about the open blocks in it.
     inside = [i for i, (_, _, _, main) in enumerate(page.blocks) if main]
     marked = [labels[i] for i in inside]

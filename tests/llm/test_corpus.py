@@ -185,6 +185,17 @@ def test_article_tags_do_not_replace_the_block_rules():
     assert html.main_text(f"<article><p>{long}</p>{links}<p>Filed under</p>{links}</article>") == long
 
 
+@pytest.mark.parametrize("text", [
+    "Это обычный текст страницы, который продолжается довольно долго и рассказывает о погоде в горах.",
+    "山の天気は変わりやすいので、出かける前に必ず予報を確かめてください。",
+    "Roses so red\nViolets so blue\nSugar so sweet",
+])
+def test_no_page_loses_all_its_text(text):
+    menu = "<ul><li><a href=x>One</a><li><a href=y>Two</a></ul>"
+    lines = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    assert html.main_text(f"{menu}{lines}<footer>Imprint</footer>") == text
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(4)
     words = {"en": "the and with that this from have".split(), "de": "der und mit dass diese von haben".split()}
