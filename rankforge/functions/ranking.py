@@ -15,7 +15,9 @@ partitioned sort instead:
    each sorted partition holds a contiguous key range.
 4. A running sum over it gives each (partition, group) the count of its
    group's rows in earlier partitions; joined back, the position is that
-   offset plus the row's index within the group's run in its partition.
+   offset plus the row's index within the group's run in its partition. The
+   table is broadcast only if it is small; with very many groups both sides
+   are shuffled.
 
 The sort is materialised once by a checkpoint so that the numbering is
 computed from one fixed sorted copy, even if tasks are retried.
@@ -31,6 +33,10 @@ from pyspark.sql import functions as F
 from rankforge.plans.storage import reliable_checkpoint
 
 
+#: Most rows of (partition, group) offsets that are broadcast.
+MAX_BROADCAST_RUNS = 500_000
+
+
 def dense_position(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -49,25 +55,25 @@ def dense_position(
     )
     numbered = reliable_checkpoint(numbered)
 
-    runs = numbered.groupBy("_pid", *group_cols).agg(
+    runs = reliable_checkpoint(numbered.groupBy("_pid", *group_cols).agg(
         F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
+    ))
+    few = runs.count() <= MAX_BROADCAST_RUNS
     # Each group's runs in partition order; the running sum of earlier runs
-    # is the group's offset in that partition. This table is small (see
-    # module docstring), and its groups are small too.
+    # is the group's offset in that partition.
     w = Window.partitionBy(*group_cols).orderBy("_pid")
     runs = runs.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).drop("_n")
 
-    # NULL group values (e.g. the global scope) must match each other.
-    cond = [numbered["_pid"] == runs["_pid"]] + [
-        numbered[c].eqNullSafe(runs[c]) for c in group_cols
-    ]
-    joined = numbered.join(F.broadcast(runs), on=cond, how="inner").select(
-        numbered["*"], runs["_first"], runs["_offset"]
+    group_names = [f"_group{i}" for i in range(len(group_cols))]
+    runs = runs.select(
+        F.col("_pid").alias("_run_pid"), *(F.col(c).alias(n) for c, n in zip(group_cols, group_names)), "_first", "_offset"
     )
+    # NULL group values (e.g. the global scope) must match each other.
+    cond = [F.col("_pid") == F.col("_run_pid")] + [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(group_cols, group_names)]
+    joined = numbered.join(F.broadcast(runs) if few else runs, on=cond, how="inner")
 
     return joined.withColumn(
         out_col, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint")
-    ).drop("_pid", "_seq", "_first", "_offset")
+    ).select(*df.columns, out_col)

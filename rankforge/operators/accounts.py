@@ -157,24 +157,37 @@ def freeze_audit_log(
     """Audit rows for the accounts restricted at ``as_of``.
 
     Ids continue the log: the largest existing id (0 if empty) plus the
-    user's position among due users by id. The numbering is distributed
-    (range-partitioned), and the prior maximum is a scalar subquery.
+    user's position among due users by id.
+    """
+    due = due_users(users, as_of).select("id", F.lit(as_of).cast("bigint").alias("restricted_at"))
+    return restriction_log(due, admin_logs, actor)
+
+
+def restriction_log(restricted: DataFrame, admin_logs: DataFrame, actor: str = C.DEFAULT_ACTOR) -> DataFrame:
+    """Audit rows for accounts restricted at their own times (``id``, ``restricted_at``), in that order.
+
+    The numbering is distributed (range-partitioned), and the prior maximum is
+    a scalar subquery.
     """
     prior_max = admin_logs.select(F.coalesce(F.max("id"), F.lit(0).cast("bigint"))).scalar()
-    due = due_users(users, as_of).select(F.col("id").alias("userid"))
-    numbered = dense_position(due, [], [F.col("userid").asc()], "_pos")
+    due = restricted.select(F.col("id").alias("userid"), "restricted_at")
+    numbered = dense_position(due, [], [F.col("restricted_at").asc(), F.col("userid").asc()], "_pos")
     return numbered.select(
         (prior_max + F.col("_pos")).cast("bigint").alias("id"),
         "userid",
         F.lit(C.FREEZE_MESSAGE).alias("text"),
-        F.lit(as_of).cast("bigint").alias("datetime"),
+        F.col("restricted_at").alias("datetime"),
         F.lit(actor).cast("string").alias("through"),
     )
 
 
 def ban_events(users: DataFrame, as_of: int) -> DataFrame:
     """Two outbox events per restricted account: a ban and a staff notice."""
-    due = due_users(users, as_of)
+    return restriction_events(due_users(users, as_of).withColumn("restricted_at", F.lit(as_of).cast("bigint")))
+
+
+def restriction_events(restricted: DataFrame) -> DataFrame:
+    """The events of accounts restricted at their own times (``id``, ``username``, ``restricted_at``)."""
     events = F.array(
         F.struct(F.lit("ban").alias("kind"), F.col("id").cast("string").alias("payload")),
         F.struct(
@@ -182,8 +195,8 @@ def ban_events(users: DataFrame, as_of: int) -> DataFrame:
             F.concat(F.col("username"), F.lit(" " + C.FREEZE_MESSAGE)).alias("payload"),
         ),
     )
-    return due.select(F.col("id").alias("user_id"), F.inline(events)).select(
-        "kind", "user_id", "payload", F.lit(as_of).cast("bigint").alias("datetime")
+    return restricted.select(F.col("id").alias("user_id"), "restricted_at", F.inline(events)).select(
+        "kind", "user_id", "payload", F.col("restricted_at").alias("datetime")
     )
 
 

@@ -8,12 +8,12 @@
   hold a fixed-size buffer for every level in every task; with a large
   level catalogue that costs more memory than the two-stage distinct count,
   which is exact and therefore within any error bound.
-* :func:`approx_trending_beatmaps` finds the most played levels without
-  de-duplicating the week's plays: a first pass counts raw rows per hash
-  (repeated rows only inflate counts, so these are upper bounds). Exact
-  counts of the ten raw leaders give a lower bound ``L`` of the true tenth
-  count; only hashes whose raw count reaches ``L`` can be in the exact top
-  ten, and only their plays are de-duplicated and counted exactly.
+* :func:`approx_trending_beatmaps` finds the most played hashes with a
+  frequency sketch, which every task fills for itself and which needs no
+  shuffle of plays. Only plays of these few hashes are de-duplicated and
+  counted, so repeated rows never distort the counts. The sketch bounds how often
+  any other hash can occur; where that is too close to the tenth place, all
+  hashes are counted.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from rankforge import config as C
 from rankforge.functions import columns as X
 from rankforge.operators import leaderboards as lb
-from rankforge.operators.feeds import listed_maps
+from rankforge.operators.feeds import TRENDING_COLUMNS, listed_maps, trending_beatmaps
 from rankforge.operators.plays import tag_variants
+from rankforge.plans.storage import reliable_checkpoint
 
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -65,3 +66,26 @@ def approx_distinct_players_per_map(score_tables: Sequence[DataFrame], beatmaps:
     return per_hash.join(maps, "beatmap_md5", "inner").select(
         "beatmap_id", F.col("_players").cast("double").alias("players")
     )
+
+
+def approx_trending_beatmaps(score_tables: Sequence[DataFrame], beatmaps: DataFrame, as_of: int,
+                             k: int = C.FEED_LENGTH, candidates: int = 200, tracked: int = 100_000) -> DataFrame:
+    """The ``k`` listed levels played most in the week before ``as_of``.
+
+    ``tracked`` hashes are followed by each task's sketch, and the ``candidates``
+    most frequent ones are counted.
+    """
+    week = tag_variants(score_tables, ["beatmap_md5"], where=lambda df: X.since(df["time"], as_of, C.WEEK))
+    # An estimate is never below the true count, so hashes left out have at most the lowest one.
+    found = week.agg(
+        F.expr(f"approx_top_k(beatmap_md5, {candidates}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")
+    ).first()
+    hashes = [row["item"] for row in found.top or []]
+    lowest = found.top[-1]["count"] if len(hashes) == candidates else 0
+    others = max(lowest, 8 * found.n // tracked)
+    frequent = [df.where(F.col("beatmap_md5").isin(hashes)) for df in score_tables]
+    trending = reliable_checkpoint(trending_beatmaps(frequent, beatmaps, as_of, k))
+    last = trending.where(F.col("position") == k).first()
+    if last is None or last.play_count < others:
+        trending = trending_beatmaps(score_tables, beatmaps, as_of, k)
+    return trending.select(*TRENDING_COLUMNS[:-1], F.col("play_count").cast("double"))

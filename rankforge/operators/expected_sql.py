@@ -399,6 +399,103 @@ SELECT combined_mode,
 FROM counts"""
 
 
+PLAYER_HISTORY_SQL = "WITH " + _MODES + """,
+entries AS (
+  SELECT DISTINCT m.board, m.mode_name, h.user_id, h.taken_at, h.pp
+  FROM user_stats_history h JOIN modes m ON m.combined_mode = h.mode
+  WHERE h.pp > 0 AND h.latest_pp_awarded > h.taken_at - 5184000
+    AND h.user_id IN (SELECT id FROM users WHERE (privileges & 1) <> 0)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY board, mode_name, taken_at
+                               ORDER BY pp DESC, CAST(user_id AS VARCHAR) DESC) AS position
+  FROM entries)
+SELECT *, lag(position) OVER (PARTITION BY board, mode_name, user_id ORDER BY taken_at) AS previous_position
+FROM ranked"""
+
+PLAYER_PROFILES_SQL = "WITH " + _MODES + ", " + _PLAYS + """,
+own AS (
+  SELECT m.combined_mode AS mode, p.*,
+         p.completed = 3 AND p.beatmap_md5 IN (SELECT beatmap_md5 FROM beatmaps WHERE ranked IN (2, 3)) AS counts
+  FROM plays p JOIN modes m ON m.rx = p.rx AND m.play_mode = p.play_mode),
+totals AS (SELECT userid, mode, count(*) AS plays, max(time) AS last_played FROM own GROUP BY ALL),
+best AS (
+  SELECT userid, mode, id AS best_scoreid, pp AS best_pp FROM own WHERE counts
+  QUALIFY row_number() OVER (PARTITION BY userid, mode ORDER BY pp DESC, id) = 1),
+most AS (
+  SELECT userid, mode, beatmap_md5 AS most_played_md5 FROM own GROUP BY userid, mode, beatmap_md5
+  QUALIFY row_number() OVER (PARTITION BY userid, mode ORDER BY count(*) DESC, beatmap_md5) = 1),
+held AS (
+  SELECT f.userid, m.combined_mode AS mode, count(DISTINCT f.beatmap_md5) AS first_places
+  FROM scores_first f JOIN modes m ON m.rx = f.rx AND m.play_mode = f.mode GROUP BY ALL)
+SELECT s.user_id, s.mode, u.username, coalesce(t.plays, 0) AS plays, t.last_played, b.best_scoreid, b.best_pp,
+       o.most_played_md5, coalesce(h.first_places, 0) AS first_places
+FROM user_stats s
+JOIN modes m ON m.combined_mode = s.mode
+JOIN users u ON u.id = s.user_id AND (u.privileges & 1) <> 0
+LEFT JOIN totals t ON t.userid = s.user_id AND t.mode = s.mode
+LEFT JOIN best b ON b.userid = s.user_id AND b.mode = s.mode
+LEFT JOIN most o ON o.userid = s.user_id AND o.mode = s.mode
+LEFT JOIN held h ON h.userid = s.user_id AND h.mode = s.mode"""
+
+PLAYER_RETENTION_SQL = "WITH " + _PLAYS + """,
+cohorts AS (
+  SELECT id, register_datetime AS registered,
+         CAST(floor((register_datetime + 259200) / 604800.0) AS BIGINT) * 604800 - 259200 AS cohort
+  FROM users),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT c.cohort, (p.time - c.registered) // 604800 AS week, count(DISTINCT c.id) AS players, s.cohort_size
+FROM plays p JOIN cohorts c ON c.id = p.userid AND p.time >= c.registered JOIN sizes s ON s.cohort = c.cohort
+GROUP BY ALL"""
+
+RECALC_PLAYER_PP_SQL = "WITH " + _MODES + ", " + _PLAYS + """,
+best AS (
+  SELECT p.userid, m.combined_mode AS mode, p.beatmap_md5, max(p.pp) AS pp
+  FROM plays p JOIN modes m ON m.rx = p.rx AND m.play_mode = p.play_mode
+  WHERE p.completed = 3 AND p.beatmap_md5 IN (SELECT beatmap_md5 FROM beatmaps WHERE ranked IN (2, 3))
+  GROUP BY ALL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY userid, mode ORDER BY pp DESC) - 1 AS better FROM best),
+totals AS (SELECT userid, mode, count(*) AS levels, sum(pp * power(0.95, better)) AS total_pp FROM placed GROUP BY ALL)
+SELECT s.user_id, s.mode, coalesce(t.levels, 0) AS levels, coalesce(t.total_pp, 0.0) AS total_pp, s.pp AS old_pp
+FROM user_stats s JOIN modes m ON m.combined_mode = s.mode
+LEFT JOIN totals t ON t.userid = s.user_id AND t.mode = s.mode"""
+
+REBUILD_FIRST_PLACES_SQL = "WITH " + _PLAYS + """,
+holders AS (
+  SELECT id AS scoreid, userid, beatmap_md5, rx, play_mode AS mode FROM plays
+  WHERE completed = 3 AND userid IN (SELECT id FROM users WHERE (privileges & 1) <> 0)
+    AND beatmap_md5 IN (SELECT beatmap_md5 FROM beatmaps)
+  QUALIFY row_number() OVER (PARTITION BY rx, play_mode, beatmap_md5 ORDER BY pp DESC, id) = 1)
+SELECT h.*, CASE
+  WHEN EXISTS (FROM scores_first f WHERE f.rx = h.rx AND f.mode = h.mode AND f.beatmap_md5 = h.beatmap_md5
+               AND f.scoreid = h.scoreid AND f.userid = h.userid) THEN 'kept'
+  WHEN EXISTS (FROM scores_first f WHERE f.rx = h.rx AND f.mode = h.mode AND f.beatmap_md5 = h.beatmap_md5) THEN 'replaced'
+  ELSE 'new' END AS status
+FROM holders h"""
+
+PURGE_INCOMPLETE_SCORES_SQL = " UNION ALL ".join(f"""
+SELECT '{table}' AS score_table, count(*) FILTER (completed < 3 AND time < {{as_of}} - 86400) AS deleted,
+       count(*) FILTER (NOT (completed < 3 AND time < {{as_of}} - 86400)) AS kept
+FROM {table}""" for table in ("scores", "scores_relax", "scores_ap"))
+
+DANGLING_REFERENCES_SQL = " UNION ALL ".join([f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+       count(*) FILTER ({column} NOT IN (SELECT {key} FROM {target})) AS dangling_rows,
+       count(DISTINCT {column}) FILTER ({column} NOT IN (SELECT {key} FROM {target})) AS dangling_values
+FROM {table}""" for target, key, pointing in (
+    ("users", "id", (("user_stats", "user_id"), ("user_stats_history", "user_id"), ("board_entries", "user_id"),
+                     ("scores", "userid"), ("scores_relax", "userid"), ("scores_ap", "userid"),
+                     ("scores_first", "userid"), ("admin_logs", "userid"), ("user_badges", '"user"'))),
+    ("beatmaps", "beatmap_md5", (("scores", "beatmap_md5"), ("scores_relax", "beatmap_md5"),
+                                 ("scores_ap", "beatmap_md5"), ("scores_first", "beatmap_md5"))),
+) for table, column in pointing] + ["""
+SELECT 'scores_first', 'scoreid', count(*), count(*) FILTER (NOT found),
+       count(DISTINCT (rx, scoreid)) FILTER (NOT found)
+FROM (SELECT rx, scoreid, CASE rx WHEN 0 THEN scoreid IN (SELECT id FROM scores)
+                                  WHEN 1 THEN scoreid IN (SELECT id FROM scores_relax)
+                                  WHEN 2 THEN scoreid IN (SELECT id FROM scores_ap) ELSE false END AS found
+      FROM scores_first)"""]).replace("'\"user\"'", "'user'")
+
+
 def expected_sql(sql: str, as_of: int, actor: str = "", t0: int | None = None) -> str:
     """``sql`` with the as-of time (and audit actor, replay start) filled in."""
     out = sql.replace("{as_of}", str(int(as_of))).replace("{actor}", actor.replace("'", "''"))

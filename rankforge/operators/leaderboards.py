@@ -26,7 +26,7 @@ BOARD_KEY = ["board", "mode_name", "country", "user_id"]
 BOARD_COLUMNS = ["board", "mode_name", "country", "user_id", "pp"]
 
 
-def _board_order() -> list[Column]:
+def board_order() -> list[Column]:
     """Leaderboard order: pp descending, then user id as text descending."""
     return [F.col("pp").desc(), X.user_id_text_desc("user_id")]
 
@@ -162,14 +162,14 @@ def leaderboard_ranks(boards: DataFrame) -> DataFrame:
     return dense_position(
         boards.select(*BOARD_COLUMNS),
         ["board", "mode_name", "country"],
-        _board_order(),
+        board_order(),
         "rank",
     )
 
 
 def _top_n(df: DataFrame, group_cols: list[str], n: int) -> DataFrame:
     """Top ``n`` per group; Spark applies the limit per task before shuffling."""
-    w = Window.partitionBy(*group_cols).orderBy(*_board_order())
+    w = Window.partitionBy(*group_cols).orderBy(*board_order())
     return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
 
 
@@ -208,12 +208,12 @@ def country_top_n(users: DataFrame, user_stats: DataFrame, as_of: int, n: int =
 def user_rank_lookup(users: DataFrame, user_stats: DataFrame, as_of: int) -> DataFrame:
     """Each ranked player's global and country position on every board."""
     eligible = rank_eligibility(users, user_stats, as_of).filter("eligible").drop("eligible")
-    ranked = dense_position(eligible, ["board", "mode_name"], _board_order(), "global_rank")
+    ranked = dense_position(eligible, ["board", "mode_name"], board_order(), "global_rank")
     known = ranked.filter(F.col("country") != C.UNKNOWN_COUNTRY)
     unknown = ranked.filter(F.col("country") == C.UNKNOWN_COUNTRY).withColumn(
         "country_rank", F.lit(None).cast("bigint")
     )
-    in_country = dense_position(known, ["board", "mode_name", "country"], _board_order(), "country_rank")
+    in_country = dense_position(known, ["board", "mode_name", "country"], board_order(), "country_rank")
     return in_country.unionByName(unknown).select(
         "board", "mode_name", "user_id", "country", "pp", "global_rank", "country_rank"
     )

@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge import config as C
-from rankforge.operators import accounts, approx, feeds, leaderboards as lb, levels, plays as pl, publish, stats
-from rankforge.plans import refresh, replay
+from rankforge.operators import (
+    accounts, approx, feeds, leaderboards as lb, levels, players, plays as pl, publish, recalculation, references, stats,
+)
+from rankforge.plans import catch_up, refresh, replay
+from rankforge.plans.file_tables import FileTable
 from rankforge.plans.runs import RunStore, dataset_folder
 from rankforge.sources import quality
-from rankforge.sources.tables import Tables
+from rankforge.sources.schemas import SCHEMAS
+from rankforge.sources.tables import Tables, table_path
 
 # As-of time used when none is given: 2026-12-01T00:00:00Z.
 DEFAULT_AS_OF = 1796083200
@@ -390,9 +394,10 @@ def freeze_timer_replay(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_
 
 
 def approx_trending_beatmaps(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """The ten most played listed levels of the week as an estimate; the exact count is faster than pruning."""
-    return trending_beatmaps(spark, root, as_of).select(
-        "beatmap_id", "position", "beatmapset_id", "song_name", F.col("play_count").cast("double").alias("play_count")
+    """The ten most played listed levels of the week, found by a frequency sketch."""
+    t = Tables(spark, root)
+    return approx.approx_trending_beatmaps(_scores(t), t.beatmaps, as_of).select(
+        "beatmap_id", "position", "beatmapset_id", "song_name", "play_count"
     )
 
 
@@ -434,3 +439,72 @@ def first_place_counts(spark: SparkSession, root: str) -> DataFrame:
     """Public players ranked per mode by the number of listed levels they hold first place on."""
     t = Tables(spark, root)
     return levels.first_place_counts(t.scores_first, t.users, t.beatmaps)
+
+
+# Players
+
+
+def player_history(spark: SparkSession, root: str, start: int | None = None, end: int | None = None) -> DataFrame:
+    """Each player's place on the global boards in every past run, with their place before."""
+    t = Tables(spark, root)
+    return players.player_history(t.user_stats_history, t.users, start, end)
+
+
+def player_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The play summary of every public player, per listed mode."""
+    t = Tables(spark, root)
+    return players.player_profiles(_scores(t), t.users, t.user_stats, t.scores_first, t.beatmaps)
+
+
+def player_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Players of each weekly registration cohort who play in each week after registering."""
+    t = Tables(spark, root)
+    return players.player_retention(_scores(t), t.users)
+
+
+# Recalculation, catching up and clean-up
+
+
+def recalc_player_pp(spark: SparkSession, root: str, weight: float = recalculation.WEIGHT) -> DataFrame:
+    """Every player's pp per listed mode, computed anew from their plays; stores ``user_stats``."""
+    t, store = Tables(spark, root), _job_store(spark, root, "recalc_player_pp", 0)
+    totals = recalculation.total_pp(_scores(t), t.beatmaps, weight)
+    new = store.save("recalculated", recalculation.recalculated_stats(t.user_stats, totals))
+    store.save("user_stats", recalculation.with_recalculated_pp(new))
+    return new.where(F.col("levels").isNotNull()).select(
+        "user_id", "mode", "levels", "total_pp", F.col("pp").alias("old_pp")
+    )
+
+
+def rebuild_first_places(spark: SparkSession, root: str) -> DataFrame:
+    """Every level's first place from all plays, compared with the stored ones; stores ``scores_first``."""
+    t, store = Tables(spark, root), _job_store(spark, root, "rebuild_first_places", 0)
+    rebuilt = store.save("compared", recalculation.first_places(_scores(t), t.users, t.beatmaps, t.scores_first))
+    store.save("scores_first", rebuilt.drop("status"))
+    return rebuilt
+
+
+def catch_up_runs(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF, t0: int | None = None) -> DataFrame:
+    """Catch up all half-hourly runs from ``t0`` (default: a day earlier) to ``as_of``; a row per run."""
+    return catch_up.catch_up(spark, root, as_of - C.DAY if t0 is None else t0, as_of)
+
+
+def purge_incomplete_scores(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Delete plays over a day old that are no counted scores; stores the three score tables.
+
+    Only files that hold such plays are written again.
+    """
+    store = _job_store(spark, root, "purge_incomplete_scores", as_of)
+    old = (F.col("completed") < C.COMPLETED_COUNTED) & (F.col("time") < as_of - C.DAY)
+
+    def report() -> DataFrame:
+        counts = [(name, *FileTable(spark, table_path(root, name), store.path(name)).delete(old)) for name in C.SCORE_TABLES]
+        return spark.createDataFrame(counts, "score_table string, deleted bigint, kept bigint")
+
+    return store.save_once("purged", report)
+
+
+def dangling_references(spark: SparkSession, root: str) -> DataFrame:
+    """Per column that names an account, level or score: the rows whose value no longer exists."""
+    t = Tables(spark, root)
+    return references.dangling_references({name: getattr(t, name) for name in SCHEMAS})

@@ -113,7 +113,7 @@ def freeze_expired_timers_job(t: Tables, boards: DataFrame, as_of: int, store: R
     instead of appending again.
     """
     last = store.latest_complete_run()
-    applied = last.load("applied_freezes") if last else None
+    applied = freezes_still_shown(last, Tables(t.spark, t.root).users) if last else None
 
     def audit_rows() -> DataFrame:
         audit = store.save_once(
@@ -133,6 +133,12 @@ def freeze_expired_timers_job(t: Tables, boards: DataFrame, as_of: int, store: R
     return restricted
 
 
+def freezes_still_shown(last: RunStore, source_users: DataFrame) -> DataFrame:
+    """Deadlines that earlier runs applied and the source still shows; the others need no memory."""
+    shown = source_users.select(F.col("id").alias("user_id"), F.col("frozen").alias("deadline"))
+    return last.load("applied_freezes").join(shown, ["user_id", "deadline"], "left_semi")
+
+
 def audit_high_water(prior_log: DataFrame, appended: DataFrame) -> DataFrame:
     """One row: the highest audit id in the prior log and the rows just appended (0 if none)."""
     ids = prior_log.select("id").unionByName(appended.select("id"))
@@ -236,14 +242,20 @@ def run_refresh(
     ][: limit - 5]
     top, homepage = (in_parallel(*last) + [None] * 2)[:2]
     stop_if_done(6)
-    cache = store.save_once(
+    cache = publish_cache_job(counts, top, homepage, store, opts)
+    store.mark_complete()
+    return cache
+
+
+def publish_cache_job(counts: DataFrame, top: DataFrame, homepage: DataFrame, store: RunStore,
+                      opts: RefreshOptions) -> DataFrame:
+    """All 35 entries of a run; stores ``cache``."""
+    return store.save_once(
         "cache",
         lambda: publish.counter_entries(counts, opts.board_prefix)
         .unionByName(publish.top_play_entries(top, opts.site_prefix))
         .unionByName(homepage),
     )
-    store.mark_complete()
-    return cache
 
 
 def resume_refresh(spark: SparkSession, source_dir: str, as_of: int, stop_after: int,
@@ -268,21 +280,21 @@ def snapshot_manifest(spark: SparkSession, source_dir: str, as_of: int,
     run_refresh(spark, source_dir, as_of, opts, state_dir)
     store = RunStore(spark, state_dir, as_of)
     kinds = {
-        "boards": "replaced state",
-        "country_list": "replaced state",
-        "users": "replaced state",
-        "user_badges": "replaced state",
-        "audit_rows": "appended rows",
-        "events": "appended rows",
-        "cache": "published cache",
+        "users": ("users", "replaced state"),
+        "user_badges": ("user_badges", "replaced state"),
+        "board_entries": ("boards", "replaced state"),
+        "country_list": ("country_list", "replaced state"),
+        "cache": ("cache", "published cache"),
+        "admin_logs": ("audit_rows", "appended rows"),
+        "outbox": ("events", "appended rows"),
     }
     parts = [
-        store.load(name).agg(F.count(F.lit(1)).alias("rows")).select(
+        store.load(output).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"),
             F.lit(kind).alias("kind"),
             "rows",
-            F.lit(store.path(name)).alias("path"),
+            F.lit(store.version(output)).alias("path"),
         )
-        for name, kind in kinds.items()
+        for name, (output, kind) in kinds.items()
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -2,13 +2,13 @@
 
 Layout under a state folder::
 
-    runs/T=<as_of>/<table>/     one Parquet table per output, with _COMMITTED
+    runs/T=<as_of>/<table>/v1/  one Parquet table per output, with _COMMITTED
     runs/T=<as_of>/_COMPLETE    written last: the run is visible
 
 A run only reads state from complete runs strictly before its own time, so
 its own partial output never feeds back into it. An interrupted run is
 resumed by running it again: every output whose table was committed is read
-back instead of recomputed, and every other output is rewritten in place,
+back instead of recomputed, and every other output is written as a new version,
 so appended rows (audit log, events) are never duplicated.
 """
 
@@ -42,16 +42,19 @@ class RunStore:
     def path(self, name: str) -> str:
         return os.path.join(self.folder, name)
 
+    def version(self, name: str) -> str | None:
+        """Folder that holds output ``name`` at present."""
+        return S.current_version(self.spark, self.path(name))
+
     def has(self, name: str) -> bool:
-        return S.table_complete(self.spark, self.path(name))
+        return self.version(name) is not None
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
-        """Write (or rewrite) output ``name`` and return it read back (schema known, not inferred)."""
-        S.write_table(df, self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+        """Write output ``name``, in place of any earlier copy, and return it read back (schema known, not inferred)."""
+        return self.spark.read.schema(df.schema).parquet(S.replace_table(df, self.path(name)))
 
     def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.version(name) or self.path(name))
 
     def save_once(self, name: str, compute) -> DataFrame:
         """Read output ``name`` if a committed copy exists, else compute and save it."""

@@ -6,7 +6,8 @@ application inside the session's checkpoint folder (``spark.checkpoint.dir``).
 Nothing here falls back to a machine-local temporary folder.
 
 Writes follow one rule: a folder becomes visible to readers only once it is
-complete. A table gets a ``_COMMITTED`` marker after its files (Spark's own
+complete. A table that is replaced keeps a folder per version
+(:func:`replace_table`). A table gets a ``_COMMITTED`` marker after its files (Spark's own
 ``_SUCCESS`` file can be switched off) and a run folder a ``_COMPLETE`` marker
 written last. Readers ignore folders without their marker.
 """
@@ -110,6 +111,32 @@ def write_table(df: DataFrame, path: str) -> None:
     touch(df.sparkSession, os.path.join(path, TABLE_MARKER))
 
 
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest committed version of the table at ``path``, if there is one."""
+    for number in sorted(_versions(spark, path), reverse=True):
+        folder = os.path.join(path, f"v{number}")
+        if table_complete(spark, folder):
+            return folder
+    return None
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return [int(name[1:]) for name in list_dirs(spark, path) if name[:1] == "v" and name[1:].isdigit()]
+
+
+def replace_table(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the next version of the table at ``path``; returns the version's folder.
+
+    Readers see the version before it until the new one's marker exists, so a
+    crash never leaves them without a table, and ``df`` may read that version.
+    Earlier versions stay. Only one writer may replace a table at a time.
+    """
+    spark = df.sparkSession
+    folder = os.path.join(path, f"v{max(_versions(spark, path), default=0) + 1}")
+    write_table(df, folder)
+    return folder
+
+
 def table_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table folder was fully committed."""
     return exists(spark, os.path.join(path, TABLE_MARKER))

@@ -49,6 +49,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "table_counters": _struct("table_schema STRING, table_name STRING, auto_increment BIGINT"),
     "admin_logs": _struct("id BIGINT, userid BIGINT, text STRING, datetime BIGINT, through STRING"),
+    "user_stats_history": _struct(
+        "user_id BIGINT, mode INT, pp BIGINT, latest_pp_awarded BIGINT, taken_at BIGINT"
+    ),
 }
 
 # Columns that identify a row; a row with any of them NULL cannot be used.
@@ -66,4 +69,5 @@ KEY_COLUMNS: dict[str, tuple[str, ...]] = {
     "admin_logs": ("id",),
 }
 
-SOURCE_TABLES = tuple(SCHEMAS)
+# Tables every refresh reads; the history is only for reports on the past.
+SOURCE_TABLES = tuple(KEY_COLUMNS)

@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-from rankforge.sources.schemas import SOURCE_TABLES
+from rankforge.sources.schemas import SCHEMAS
 
 
 def data_dir(scale: str) -> str:
@@ -17,7 +17,7 @@ def data_dir(scale: str) -> str:
 
 def duck_over(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
+    for name in SCHEMAS:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

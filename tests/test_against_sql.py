@@ -52,6 +52,12 @@ CASES = {
     "board_history_replay": (Q.board_history_replay, E.RECALC_RANKS_SQL),
     "level_top_plays": (Q.level_top_plays, E.LEVEL_TOP_PLAYS_SQL),
     "first_place_counts": (Q.first_place_counts, E.FIRST_PLACE_COUNTS_SQL),
+    "player_history": (Q.player_history, E.PLAYER_HISTORY_SQL),
+    "player_profiles": (Q.player_profiles, E.PLAYER_PROFILES_SQL),
+    "player_retention": (Q.player_retention, E.PLAYER_RETENTION_SQL),
+    "rebuild_first_places": (Q.rebuild_first_places, E.REBUILD_FIRST_PLACES_SQL),
+    "purge_incomplete_scores": (Q.purge_incomplete_scores, E.PURGE_INCOMPLETE_SCORES_SQL),
+    "dangling_references": (Q.dangling_references, E.DANGLING_REFERENCES_SQL),
 }
 
 STREAM_CASES = {
@@ -87,3 +93,13 @@ def test_freeze_timer_replay_matches_sql(spark):
     t0 = T - 3 * C.DAY + 600
     sql = E.expected_sql(E.FREEZE_TIMER_REPLAY_SQL, T, t0=t0)
     assert_same_rows(Q.freeze_timer_replay(spark, root, T, t0), duck_over(root), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_recalculated_pp_matches_sql(spark, fresh_state, scale):
+    root = data_dir(scale)
+    found = {(r.user_id, r.mode): r[2:] for r in Q.recalc_player_pp(spark, root).collect()}
+    expected = duck_over(root).execute(E.RECALC_PLAYER_PP_SQL).fetchall()
+    assert found.keys() == {r[:2] for r in expected}
+    for user_id, mode, *rest in expected:
+        assert found[user_id, mode] == pytest.approx(rest, rel=1e-12)
