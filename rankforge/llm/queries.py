@@ -14,7 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.llm import abuse, contamination, html, language, packing, quality, repeats, simhash, token_store
+from rankforge.llm import (
+    abuse, contamination, html, language, packing, pieces, quality, repeats, simhash, token_store,
+)
 from rankforge.llm.line_index import LineIndex
 from rankforge.plans.storage import state_root
 
@@ -119,3 +121,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"), "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def piece_round_trips(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document encoded into SentencePiece ids and decoded again.
+
+    ``n_placed`` is the number of its bytes that the pieces cover.
+    """
+    model = tokenizer_file("piece_bpe_32k.model", tokenizers)
+    documents = table(spark, folder, "documents").select("doc_id", pieces.encode("text", model).alias("p"))
+    ids = F.col("p.ids")
+    covered = F.try_element_at("p.places", F.lit(-1)) - F.try_element_at("p.places", F.lit(1))
+    return documents.select(
+        "doc_id", F.size(ids).cast("bigint").alias("n_tokens"), F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode(ids, model), 256).alias("decoded_sha256"), F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_placed"),
+    )
