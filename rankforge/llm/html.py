@@ -33,25 +33,44 @@ che di gli i il non per più si sono een het van voor zijn ao com da do e é em
 """.split())
 
 #: Tags whose contents are never text of the page.
-_HIDDEN = frozenset("audio canvas datalist embed head iframe map math noscript object script style svg template video".split())
+_HIDDEN = frozenset("audio canvas datalist embed head iframe map math noscript object script style svg template title video".split())
 #: Tags that frame a page, or hold its controls.
-_FRAME = frozenset("aside button dialog fieldset footer form header label menu nav select textarea".split())
+_FRAME = frozenset("aside button dialog fieldset footer header label menu nav select textarea".split())
 _MAIN = frozenset(("article", "main"))
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("""
 a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small
 span strike strong sub sup time tt u var wbr
 """.split())
-#: Roles, classes and ids of adverts, notices, related links and reader comments.
-_FOREIGN_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|comments?|consent|cookies?|disqus|gdpr|newsletter|notices?|popup|promo\w*|"
-    r"related|replies|respond|sponsor\w*|subscribe)(?:$|[\s_-])", re.IGNORECASE,
+#: Names (roles, classes and ids) of adverts, notices, related links and reader comments, and of page frames.
+_FOREIGN = (
+    "ads?|advert\\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|"
+    "menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\\w*|related|replies|respond|search|"
+    "shar(?:e|ing)|sidebar|social|sponsor\\w*|subscribe|toolbar"
 )
-#: Those of page frames. Wrappers around a whole page carry them too ("with-sidebar").
-_FRAME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:breadcrumbs?|complementary|contentinfo|footer|masthead|menu|modal|nav|navbar|navigation|pagination|"
-    r"search|share|sharing|sidebar|social|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE,
+#: Words that say no more than that something is a part of the page.
+_PARTS = (
+    "area|article|articles|bar|block|bottom|box|container|footer|form|inner|item|left|links|list|main|module|page|panel|"
+    "post|posts|right|section|signup|site|thread|top|widget|wrap|wrapper"
 )
+#: A name made up of these words alone: "cookie-notice", but not "comments-open" or "with-sidebar".
+_FOREIGN_NAME = re.compile(f"(?:(?:{_PARTS})[-_]+)*(?:{_FOREIGN})(?:[-_]+(?:{_PARTS}|{_FOREIGN}))*|widget", re.IGNORECASE)
+#: Reader comments may hold articles of their own, unlike wrappers around the page's article.
+_COMMENTS = re.compile("comment|disqus|replies|respond", re.IGNORECASE)
+#: An element that also has one of these names holds text, whatever its other names are.
+_TEXT_NAMES = frozenset("article content entry main post story".split())
+
+#: Open elements that a start tag ends, and those beyond which it doesn't.
+_CELLS, _ROWS = ("td", "th"), ("tr", "td", "th")
+_ENDS = {
+    "li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+    "td": (_CELLS, ("tr", "table")), "th": (_CELLS, ("tr", "table")), "tr": (_ROWS, ("table",)),
+    "tbody": (("thead", "tbody"), ("table",)), "tfoot": (("thead", "tbody"), ("table",)),
+    "option": (("option",), ("select", "datalist")), "optgroup": (("option", "optgroup"), ("select",)),
+} | dict.fromkeys("""
+address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
+header hgroup hr main menu nav ol p pre search section summary table ul
+""".split(), (("p",), ("button", "caption", "object", "table", "td", "th")))
 _WORD = re.compile(r"[^\W\d_]+")
 _SENTENCE_END = re.compile(r"[.!?…;](?=\W|$)|[。！？؟।۔]")
 
@@ -65,6 +84,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, bool, bool]] = []
         self.open: list[tuple[str, str]] = []
+        self.places: dict[str, list[int]] = {}  # of each tag among the open elements; all but inline ones also under ""
         self.within = {"hidden": 0, "frame": 0, "named": 0, "main": 0, "link": 0, "": 0}
         self.wrappers = 0  # elements named like frames that hold the main part
         self.parts: list[str] = []
@@ -82,20 +102,29 @@ class _Blocks(HTMLParser):
             return "hidden"
         if tag == "a":
             return "link"
-        names = " ".join(v for k, v in attributes if v and k in ("class", "id", "role"))
+        if tag in ("html", "body"):
+            return ""
         # A header inside the article is its heading, not the page's.
-        frame_tag = tag in _FRAME and not (tag == "header" and self.within["main"])
-        if tag not in ("html", "body") and (
-            frame_tag or _FOREIGN_NAMES.search(names) or any(k == "hidden" for k, _ in attributes)
-        ):
+        if tag in _FRAME and not (tag == "header" and self.within["main"]) or any(k == "hidden" for k, _ in attributes):
             return "frame"
-        if tag in _MAIN:
-            return "main"
-        return "named" if tag not in ("html", "body") and _FRAME_NAMES.search(names) else ""
+        names = " ".join(v for k, v in attributes if v and k in ("class", "id", "role")).lower().split()
+        # Some pages are one form from end to end, so what it holds decides, as for a name.
+        foreign = [name for name in names if _FOREIGN_NAME.fullmatch(name)] if _TEXT_NAMES.isdisjoint(names) else []
+        if tag == "form" or foreign:
+            return "frame" if any(map(_COMMENTS.search, foreign)) else "named"
+        return "main" if tag in _MAIN else ""
+
+    def last(self, *tags: str) -> int:
+        """Place of the innermost open element with one of these tags, or -1."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=-1)
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag == "body":
             self.handle_endtag("head")  # which pages may leave open
+        ended, beyond = _ENDS.get(tag, ((), ()))
+        if self.last(*ended) > self.last(*beyond):
+            self.end_block()
+            self.pop_to(min(self.places[t][-1] for t in ended if self.places.get(t) and self.places[t][-1] > self.last(*beyond)))
         if tag not in _INLINE:
             self.end_block()
         elif tag == "br":
@@ -104,6 +133,8 @@ class _Blocks(HTMLParser):
             return
         kind = self.kind(tag, attributes)
         if tag not in _INLINE or kind:
+            for name in (tag,) if tag in _INLINE else (tag, ""):
+                self.places.setdefault(name, []).append(len(self.open))
             self.open.append((tag, kind))
             self.within[kind] += 1
             if kind == "main" and self.within["main"] == 1:
@@ -118,13 +149,19 @@ class _Blocks(HTMLParser):
         if tag not in _INLINE:
             self.end_block()
         # A stray end tag closes nothing; a real one also closes what was left open inside.
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is not None and not (tag in _INLINE and any(t not in _INLINE for t, _ in self.open[at + 1:])):
-            for _, kind in self.open[at:]:
-                self.within[kind] -= 1
-            del self.open[at:]
-            if not self.within["main"]:
-                self.wrappers = 0
+        at = self.last(tag)
+        if at >= 0 and not (tag in _INLINE and self.last("") > at):
+            self.pop_to(at)
+
+    def pop_to(self, at: int) -> None:
+        """Close the open element at a place and all inside it."""
+        while len(self.open) > at:
+            tag, kind = self.open.pop()
+            self.within[kind] -= 1
+            for name in (tag,) if tag in _INLINE else (tag, ""):
+                self.places[name].pop()
+        if not self.within["main"]:
+            self.wrappers = 0
 
     def handle_data(self, data: str) -> None:
         if not self.within["hidden"]:
