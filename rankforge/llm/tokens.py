@@ -21,8 +21,9 @@ REMEMBERED = 500_000
 
 #: A word without the punctuation after it, or all up to the next white space.
 _PIECE = re.compile(r"[ \t\n\r]*[^\W_]++(?=[.,;:!?])|[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
-#: Next to other white space a cut could split a run that the tokenizer keeps whole; the mark is for :class:`Encoder`.
-_UNCUT = re.compile(r"[\x01\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: Next to other white space a cut could split a run that the tokenizer keeps whole, and a capital dotted I ends in a
+#: loose dot once it is lower-cased, which joins what follows; the mark is for :class:`Encoder`.
+_UNCUT = re.compile(r"[\u0130\x01\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _MARK = " \x01"
 
 
@@ -38,7 +39,7 @@ class Encoder(dict):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.remembered = remembered
         self.mark = self._ids(_MARK)
 
@@ -57,8 +58,8 @@ class Encoder(dict):
         self.update((piece, self._ids(piece).tobytes()) for piece in pieces if piece not in self)
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text, the same as without cutting it."""
-        if _UNCUT.search(text):
+        """The ids of a text, the same as without cutting it; names of special tokens in it give their ids."""
+        if _UNCUT.search(text) or any(name in text for name in self.special):
             return self._ids(text).tobytes()
         pieces = _PIECE.findall(text)
         new = [piece for piece in set(pieces) if piece not in self]
