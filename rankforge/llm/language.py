@@ -35,8 +35,8 @@ _CHUNK = 1 << 20
 def gram_counts(text: str | None) -> np.ndarray | None:
     """How often each bucket's n-grams occur in the letters of a text; None without letters."""
     letters = _OTHER.sub(" ", (text or "").lower())
-    if not letters.strip():
-        return None
+    if not any(map(str.isalpha, letters)):
+        return None  # fractions and Roman numerals are numbers too
     counts = np.zeros(BUCKETS)
     letters = f" {letters} "
     for start in range(0, len(letters) - 1, _CHUNK):
