@@ -15,6 +15,7 @@ written last. Readers ignore folders without their marker.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -105,6 +106,29 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+class WorkTables:
+    """Intermediate tables of one job, in a new folder of their own.
+
+    Several steps read such a table, and each can be dropped after its last reader.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.folder = os.path.join(state_root(spark), purpose, uuid.uuid4().hex)
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        path = os.path.join(self.folder, name)
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete tables this object stored."""
+        jvm = self.spark.sparkContext._jvm
+        for name in names:
+            path = jvm.org.apache.hadoop.fs.Path(os.path.join(self.folder, name))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet, replacing any earlier, possibly partial, copy."""
     df.write.mode("overwrite").parquet(path)
