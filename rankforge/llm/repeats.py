@@ -18,16 +18,16 @@ share of all texts is a common key, never a group inside one task.
 
 from __future__ import annotations
 
-import posixpath
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge.llm.arrays import Texts, byte_hashes, sliced
-from rankforge.plans.storage import state_root
+from rankforge.plans.storage import WorkTables
 
 LENGTH = 200
 GRAM = 64
@@ -115,20 +115,15 @@ def _cut(length: int) -> Column:
     return F.arrow_udf(run, "struct<n_spans:bigint,kept:binary>").asNondeterministic()("text", "closed", "hits")
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """``rows`` as a written table: several steps read it, and columns of hashes take little room there.
-
-    Nothing needs the shuffled rows once the table is written, so Spark drops them at once.
-    """
-    spark = rows.sparkSession
-    path = posixpath.join(state_root(spark), "repeats", uuid.uuid4().hex)
+@contextmanager
+def _dropped_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing needs shuffled rows once a table is written, so Spark drops them at once."""
     before = spark.conf.get(_DROP_SHUFFLES, None)
     spark.conf.set(_DROP_SHUFFLES, "true")
     try:
-        rows.select("*").write.parquet(path)
+        yield
     finally:
         spark.conf.unset(_DROP_SHUFFLES) if before is None else spark.conf.set(_DROP_SHUFFLES, before)
-    return spark.read.parquet(path)
 
 
 def without_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
@@ -141,29 +136,35 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM
     text = F.coalesce("text", F.lit(""))
     named = [F.xxhash64(text).alias("high"), F.xxhash64(F.lit(1), text).alias("low")]
     texts = documents.select(text.alias("text"), *named)
-    runs = _stored(texts.select(*_ID, F.inline(_runs(length, gram))))
-    # Stored first, so that the join can split the runs of a very common anchor over tasks.
-    anchors = _stored(runs.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("differ")
-    ).where("n > 1").drop("n"))
-    shared = _stored(runs.join(anchors, "anchor").drop("anchor"))
     place = F.struct("first", "last")
-    # Equal runs repeat as a whole, and one of them speaks for all when strings are compared.
-    equal = _stored(shared.where("differ").groupBy("whole").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct(*_ID, "first", "last")).alias("one")
-    ))
-    copied = shared.where("differ").join(equal.where("n > 1").select("whole"), "whole", "left_semi")
-    closed = shared.where(~F.col("differ")).unionByName(copied).groupBy(*_ID).agg(F.collect_set(place).alias("closed"))
-    openly = equal.select("one.*").groupBy(*_ID).agg(F.collect_set(place).alias("open"))
-    # Equal texts have equal strings at equal places, which must count once.
-    one_each = texts.join(openly, _ID).dropDuplicates(_ID)
-    strings = _stored(one_each.select(*_ID, F.inline(_strings(length))))
-    repeated = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    found = _stored(strings.join(repeated, "string", "left_semi").select(*_ID, "at"))
-    hits = found.groupBy(*_ID).agg(F.collect_set("at").alias("hits"))
-    found = closed.join(hits, _ID, "full").select(
-        F.col("high").alias("_high"), F.col("low").alias("_low"), "closed", "hits"
-    )
+    spark = documents.sparkSession
+    work = WorkTables(spark, "repeats")
+    with _dropped_shuffles(spark):
+        runs = work.store("runs", texts.select(*_ID, F.inline(_runs(length, gram))))
+        # Stored first, so that the join can split the runs of a very common anchor over tasks.
+        anchors = work.store("anchors", runs.groupBy("anchor").agg(
+            F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("differ")
+        ).where("n > 1").drop("n"))
+        shared = work.store("shared", runs.join(anchors, "anchor").drop("anchor"))
+        work.drop("runs", "anchors")
+        # Equal runs repeat as a whole, and one of them speaks for all when strings are compared.
+        equal = work.store("equal", shared.where("differ").groupBy("whole").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct(*_ID, "first", "last")).alias("one")
+        ))
+        openly = equal.select("one.*").groupBy(*_ID).agg(F.collect_set(place).alias("open"))
+        # Equal texts have equal strings at equal places, which must count once.
+        one_each = texts.join(openly, _ID).dropDuplicates(_ID)
+        strings = work.store("strings", one_each.select(*_ID, F.inline(_strings(length))))
+        repeated = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
+        hits = strings.join(repeated, "string", "left_semi").groupBy(*_ID).agg(F.collect_set("at").alias("hits"))
+        hits = work.store("hits", hits)
+        work.drop("strings")
+        copied = shared.where("differ").join(equal.where("n > 1").select("whole"), "whole", "left_semi")
+        closed = shared.where(~F.col("differ")).unionByName(copied).groupBy(*_ID).agg(F.collect_set(place).alias("closed"))
+        found = work.store("found", closed.join(hits, _ID, "full").select(
+            F.col("high").alias("_high"), F.col("low").alias("_low"), "closed", "hits"
+        ))
+        work.drop("shared", "equal", "hits")
     plain = documents.drop("kept", "n_spans").select(F.struct("*").alias("row"), text.alias("text"), *named)
     joined = plain.join(found, (F.col("high") == F.col("_high")) & (F.col("low") == F.col("_low")), "left")
     return joined.select("row", _cut(length).alias("cut")).select("row.*", "cut.*")

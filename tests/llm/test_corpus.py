@@ -120,9 +120,8 @@ def test_repeated_strings_match_brute_force(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_encode_like_whole_texts(name):
     rng = random.Random(2)
-    marks = ["a", "É", " ", "  ", "\n", "\t", ".", ",", "'s", "1", "\r\n", "...", "½", "_", "\x01", "Σ", "<|endoftext|>", "\x0b", "\xa0", "日本", "́"]
+    marks = ["a", "É", " ", "  ", "\n", "\t", ".", ",", "'s", "1", "\r\n", "...", "½", "_", "\x01", "Σ", "<|endoftext|>", "\x0b", "\xa0", "日本", "́", "İ", "EVİ,"]
     encoder, plain = Encoder(tokenizer(name), remembered=500), Tokenizer.from_file(tokenizer(name))
-    plain.encode_special_tokens = True
     for _ in range(3000):
         text = "".join(rng.choices(marks, k=rng.randrange(25)))
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
@@ -177,6 +176,32 @@ def test_main_text_of_pages():
     assert html.main_text("") == html.main_text("<script>x</script>") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<p class=notice>Cookies.<p>{0}", "<table><tr><td class=menu>Home<td>{0}</table>", "<ul><li class=ads>Buy.<li>{0}</ul>",
+    "<dl><dt class=menu>Home<dd>{0}</dl>", "<article class='post comments-open'><p>{0}</article>",
+    "<div class='content related'><p>{0}</div>", "<div class='related'><article><p>{0}</article></div>",
+    "<div class=with-sidebar><p>{0}</p></div>", "<title>My page</title><p>{0}", "<form id=page><main><p>{0}</main></form>",
+    "<p>{0}</p><div class=cookie-notice>{0}</div><section id=post-comments><article><p>{0}</article></section>",
+    "<article><p>{0}<form><p>{0}</form></article>",
+])
+def test_pages_keep_their_text_and_nothing_else(page):
+    long = "This is the text of the article and it goes on for a while with all of the words that make it one."
+    assert html.main_text(page.format(long)) == long
+
+
+def test_deeply_nested_pages_take_linear_time():
+    """Reading twice the tags takes about twice as long."""
+    import time
+
+    def seconds(depth: int) -> float:
+        start = time.perf_counter()
+        html.main_text("<div><b>" * depth + "x" + "</div>" * depth)
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 16 * seconds(10_000)
+
+
 def test_article_tags_do_not_replace_the_block_rules():
     long = "This is the text of the page and it goes on for a while with all of the words that make it one."
     teasers = "<article><h3>Other</h3><p>A teaser.</p></article>" * 2
