@@ -47,43 +47,38 @@ def recent_first_places(
     The play table is joined on (rx, id) without a prior de-duplication: the
     join input from the first-place side is small, and the few duplicated
     join results from repeated play rows are removed afterwards, which is
-    far cheaper than de-duplicating every play.
+    far cheaper than de-duplicating every play. Names, which may be very long,
+    are looked up for the rows of the feed only.
     """
     spark = users.sparkSession
-    modes = F.broadcast(C.modes_df(spark).select("combined_mode", "rx", "play_mode"))
-    firsts = scores_first.join(
-        modes, (scores_first["rx"] == modes["rx"]) & (scores_first["mode"] == modes["play_mode"]), "inner"
-    ).select(scores_first["scoreid"], scores_first["userid"], scores_first["beatmap_md5"],
-             scores_first["rx"], scores_first["mode"], "combined_mode")
+    modes = F.broadcast(C.modes_df(spark).select("combined_mode", F.col("rx").alias("_mrx"), "play_mode"))
+    firsts = scores_first.join(modes, (F.col("rx") == F.col("_mrx")) & (F.col("mode") == F.col("play_mode"))).select(
+        "scoreid", "userid", "beatmap_md5", "rx", "combined_mode"
+    )
     holders = users.filter(X.has_all_bits("privileges", C.PRIV_PUBLIC | C.PRIV_NORMAL)).select(
         F.col("id").alias("_uid"), "username", "country"
     )
-    maps = beatmaps.select(
-        F.col("beatmap_md5").alias("_md5"), "beatmap_id", "beatmapset_id", "song_name"
-    )
-    play_rows = tag_variants(score_tables, ["id", "pp", "time", "mods", "accuracy"]).withColumnRenamed(
-        "rx", "_prx"
+    levels = beatmaps.select(F.col("beatmap_md5").alias("_md5"), "beatmap_id")
+    play_rows = tag_variants(score_tables, ["id", "pp", "time", "mods", "accuracy"]).withColumnRenamed("rx", "_prx")
+    rows = (
+        firsts.join(holders.select("_uid"), F.col("userid") == F.col("_uid"), "left_semi")
+        .join(levels, F.col("beatmap_md5") == F.col("_md5"))
+        .join(play_rows, (F.col("rx") == F.col("_prx")) & (F.col("scoreid") == F.col("id")))
+        .select(
+            "combined_mode", "scoreid", "userid", "beatmap_id", "beatmap_md5", X.round_half_even("pp").alias("pp"),
+            F.col("time").alias("score_time"), "mods", "accuracy",
+        ).distinct()  # a repeated play row gives an identical joined row
     )
-    joined = (
-        firsts.join(holders, firsts["userid"] == holders["_uid"], "inner")
-        .join(maps, F.col("beatmap_md5") == F.col("_md5"), "inner")
-        .join(play_rows, (F.col("rx") == F.col("_prx")) & (F.col("scoreid") == F.col("id")), "inner")
-    )
-    rows = joined.select(
-        "combined_mode", "scoreid", "userid", "username", "country", "song_name",
-        "beatmap_id", "beatmapset_id", X.round_half_even("pp").alias("pp"),
-        F.col("time").alias("score_time"), "mods", "accuracy",
-        # identity of a joined row: the first-place row and the level
-        "rx", "mode", "beatmap_md5",
-    ).distinct()  # a repeated play row gives an identical joined row
     w = Window.partitionBy("combined_mode").orderBy(
         F.col("score_time").desc(), F.col("scoreid").desc(), F.col("beatmap_id").asc()
     )
-    return (
-        rows.withColumn("position", F.row_number().over(w).cast("int"))
-        .filter(F.col("position") <= k)
-        .select(*FIRST_PLACE_COLUMNS)
-    )
+    newest = rows.withColumn("position", F.row_number().over(w).cast("int")).filter(F.col("position") <= k)
+    named = beatmaps.select(F.col("beatmap_id").alias("_bid"), F.col("beatmap_md5").alias("_md5"), "beatmapset_id", "song_name")
+    # k rows per mode, so they are always small enough to send to the tables of names.
+    feed = holders.join(F.broadcast(newest), F.col("userid") == F.col("_uid"))
+    return named.join(
+        F.broadcast(feed), (F.col("beatmap_id") == F.col("_bid")) & (F.col("beatmap_md5") == F.col("_md5"))
+    ).select(*FIRST_PLACE_COLUMNS)
 
 
 def high_pp_plays(

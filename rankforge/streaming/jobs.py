@@ -260,21 +260,47 @@ def stream_first_place_feed(spark: SparkSession, root: str) -> DataFrame:
     return feed.select(*feeds.FIRST_PLACE_COLUMNS)
 
 
+#: Changes are merged into the stored boards once they reach this share of them, or this many batches.
+MERGE_SHARE, MERGE_BATCHES = 0.25, 100
+
+
 def stream_leaderboard_updates(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     """Apply board changes as statistics rows stream in; store and return the board state.
 
-    The changes of every micro-batch are committed by a file sink. Changes
-    of different statistics rows touch different board keys, so applying
-    them in any order, batch by batch or all at once, gives the same state.
+    The latest row of a player and mode counts: that of the latest micro-batch,
+    and within one the row with the latest pp award. Each batch stores only its own changes.
+    Readers see the stored boards with the changes since; these are merged into
+    the boards only when they have become many, so the work of a start follows
+    the number of new rows, not that of all rows ever seen.
     """
     t = Tables(spark, root)
     folder = _folder(spark, root, f"leaderboards/{as_of}")
+    changes_folder, boards_folder = os.path.join(folder, "changes"), os.path.join(folder, "boards")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        row = F.struct("latest_pp_awarded", "pp")
+        newest = batch.groupBy("user_id", "mode").agg(F.max(row).alias("row")).select("user_id", "mode", "row.*")
+        changes = lb.leaderboard_changes(lb.rank_eligibility(t.users, newest, as_of))
+        S.write_table(changes.withColumn("batch", F.lit(batch_id)), os.path.join(changes_folder, str(batch_id)))
+
     stream = read_stream(spark, root, "user_stats")
-    changes = lb.leaderboard_changes(lb.rank_eligibility(t.users, stream, as_of))
-    applied = _append(changes, folder, "changes")
-    state = lb.merge_leaderboards(t.board_entries, applied)
-    S.write_table(state, os.path.join(folder, "boards"))
-    return spark.read.parquet(os.path.join(folder, "boards"))
+    _run(stream.writeStream.outputMode("append").foreachBatch(write), os.path.join(folder, "checkpoints", "changes"))
+
+    # A folder of boards is named for the last batch merged into it.
+    merged = [int(d) for d in S.list_dirs(spark, boards_folder) if S.table_complete(spark, os.path.join(boards_folder, d))]
+    last = max(merged, default=-1)
+    boards = spark.read.parquet(os.path.join(boards_folder, str(last))) if merged else t.board_entries
+    newer = sorted(int(d) for d in S.list_dirs(spark, changes_folder) if int(d) > last)
+    if not newer:
+        return boards
+    changes = spark.read.parquet(*(os.path.join(changes_folder, str(n)) for n in newer))
+    latest = changes.groupBy(*lb.BOARD_KEY).agg(F.max(F.struct("batch", "pp", "op")).alias("row")).select(*lb.BOARD_KEY, "row.pp", "row.op")
+    state = lb.merge_leaderboards(boards, latest)
+    if merged and len(newer) <= MERGE_BATCHES and changes.count() <= MERGE_SHARE * boards.count():
+        return state
+    target = os.path.join(boards_folder, str(newer[-1]))
+    S.write_table(state, target)
+    return spark.read.parquet(target)
 
 
 def stream_country_activity(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from rankforge import config as C
 from rankforge.operators import expected_sql as E
 from rankforge.plans import queries as Q
-from rankforge.sources.schemas import SOURCE_TABLES
+from rankforge.sources.schemas import SCHEMAS, SOURCE_TABLES
 from rankforge.sources.tables import load_table
 from rankforge.streaming import jobs as S
 
@@ -69,3 +69,24 @@ def test_restarted_stream_equals_batch(spark, fresh_state, name):
     assert_same_rows(result, duck_over(source), E.expected_sql(sql, T, C.DEFAULT_ACTOR))
     again = fn(spark, target)            # a restart with nothing new changes nothing
     assert_same_rows(again, duck_over(source), E.expected_sql(sql, T, C.DEFAULT_ACTOR))
+
+
+def test_latest_statistics_row_of_a_player_counts(spark, fresh_state, tmp_path, monkeypatch):
+    """Rows that arrive later replace a player's earlier ones; few changes leave the stored boards alone."""
+    users = [(i, f"p{i}", "US", 3, 3, 0, 0, 0, 0, 0, 0) for i in range(40)]
+    for name, rows in {"users": users, "board_entries": [("leaderboard", "std", None, 99, 5)]}.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    def boards(*stats) -> dict:
+        path = str(tmp_path / "user_stats.parquet")
+        spark.createDataFrame(list(stats), SCHEMAS["user_stats"]).coalesce(1).write.mode("append").parquet(path)
+        found = S.stream_leaderboard_updates(spark, str(tmp_path)).collect()
+        assert len({r[:4] for r in found}) == len(found)
+        return {(r.country, r.user_id): r.pp for r in found}
+
+    first = boards(*((i, 0, 100 + i, T, 0) for i in range(40)), (1, 0, 7, T - 5, 0))
+    assert first == {(c, i): 100 + i for i in range(40) for c in (None, "us")} | {(None, 99): 5}
+    later = boards((1, 0, 50, T, 0), (2, 0, 60, T - C.ACTIVITY_WINDOW, 0))
+    assert later == {k: 50 if k[1] == 1 else pp for k, pp in first.items() if k[1] != 2}
+    monkeypatch.setattr(S, "MERGE_BATCHES", 1)  # now they are merged
+    assert boards((2, 0, 61, T, 0)) == later | {(None, 2): 61, ("us", 2): 61}
