@@ -8,7 +8,8 @@ addition is a *part*. Parts follow each other in one stream of characters.
 A model trained on the stream must see each part behind its own beginning
 only. A part therefore carries the position of its first character in its
 conversation and the stretches of earlier parts that precede it there, which
-are all that it may attend to.
+are all that it may attend to. :func:`tokenized` gives the same stream in token
+ids, with position ids and the stretches counted in tokens.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from __future__ import annotations
 import hashlib
 import re
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankforge.functions.ranking import dense_position
+from rankforge.llm.tokens import encoder
 from rankforge.plans.storage import reliable_checkpoint
 
 #: A turn is written "### role: text</turn>" and a line end.
@@ -34,6 +37,8 @@ _PREFIX_IDS = "array<binary>"
 _JOINED = "struct<text:string,loss:array<struct<begin:int,end:int>>>"
 _PARSED = "struct<turns:array<struct<role:string,text:string>>,loss_text:string,formatted_chars:bigint>"
 
+_TOKENS = "struct<ids:array<int>,loss:array<struct<begin:int,end:int>>,turns:map<int,int>>"
+
 #: Conversations whose lengths one task adds up.
 _STRETCH = 10_000
 
@@ -160,6 +165,61 @@ def _joined(turns: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct([("text", pa.string()), ("loss", pa.list_(span))]))
 
 
+def _token_ids(tokenizer_path: str) -> Column:
+    """Ids of each part, the stretches of them to learn, and the ids up to the end of each turn by its end in the text."""
+    span = pa.struct([("begin", pa.int32()), ("end", pa.int32())])
+    kind = pa.struct([("ids", pa.list_(pa.int32())), ("loss", pa.list_(span)), ("turns", pa.map_(pa.int32(), pa.int32()))])
+
+    def run(texts: pa.Array, losses: pa.Array) -> pa.Array:
+        encode, rows = encoder(tokenizer_path).encode, []
+        for text, loss in zip(texts.to_pylist(), losses.to_pylist()):
+            ends = {m.end() for m in _TURN.finditer(text)}
+            learned = {s["begin"]: s["end"] for s in loss}
+            # No token spans two turns or reaches out of a text to learn, so shared turns always have the same ids.
+            cuts = sorted({0, *ends, *learned, *learned.values()})
+            ids = [np.frombuffer(encode(text[i:j]), "<u4") for i, j in zip(cuts, cuts[1:])]
+            at = dict(zip(cuts, np.cumsum([0, *map(len, ids)]).tolist()))
+            rows.append({
+                "ids": np.concatenate([np.zeros(0, "<u4"), *ids]).astype(np.int32),
+                "loss": [{"begin": at[i], "end": at[j]} for i, j in learned.items()],
+                "turns": [(end, at[end]) for end in sorted(ends)],
+            })
+        return pa.array(rows, kind)
+
+    return F.arrow_udf(run, _TOKENS).asNondeterministic()("text", "loss")
+
+
+def tokenized(parts: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The parts of :func:`format_conversations` in token ids.
+
+    Returns ``part``, ``ids``, ``offset`` (ids before it in the stream),
+    ``position`` (position id of its first token; the others count on),
+    ``loss`` (stretches of ``ids`` to learn) and ``attends`` (``part, begin, end``: the
+    stretches of ids in the stream that precede the part in its conversation).
+    """
+    coded = reliable_checkpoint(parts.select("part", "attends", F.col("offset").alias("char_offset"), _token_ids(tokenizer_path).alias("t")))
+    starts = reliable_checkpoint(_running_offset(
+        coded.select("part", F.lit(0).alias("first"), F.size("t.ids").cast("bigint").alias("length"))
+    ).select("part", "offset"))
+    owners = coded.join(starts, "part").select(
+        F.col("part").alias("owner"), F.col("offset").alias("begin"), F.col("t.turns").alias("turns")
+    )
+    # A stretch runs from the start of its part to the end of one of its turns.
+    needed = coded.select("part", F.posexplode("attends").alias("i", "a")).select(
+        "part", "i", F.col("a.part").alias("owner"), (F.col("a.end") - F.col("a.begin")).cast("int").alias("chars")
+    )
+    length = F.element_at("turns", F.col("chars"))
+    stretches = needed.join(owners, "owner").groupBy("part").agg(
+        F.sort_array(F.collect_list(F.struct("i", F.col("owner").alias("part"), "begin", (F.col("begin") + length).alias("end")))).alias("before"),
+        F.sum(length).alias("position"),
+    )
+    return coded.join(starts, "part").join(stretches, "part", "left").select(
+        "part", "t.ids", "offset", F.coalesce("position", F.lit(0).cast("bigint")).alias("position"), "t.loss",
+        F.coalesce(F.transform("before", lambda a: a.dropFields("i")),
+                   F.array().cast("array<struct<part:bigint,begin:bigint,end:bigint>>")).alias("attends"),
+    )
+
+
 def _parsed(pieces: pa.Array) -> pa.Array:
     rows = []
     for conversation in pieces:

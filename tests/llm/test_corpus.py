@@ -167,6 +167,20 @@ def test_chat_stores_shared_turns_once(spark):
         assert [tuple(t) for t in r.turns] == [(a or "", b or "") for a, b in told[r.conv_id]]
         assert r.loss_text == "".join(b or "" for a, b in told[r.conv_id] if a == "assistant")
 
+    path = tokenizer("byte_bpe_50k.json")
+    tokens = {t.part: t for t in chat.tokenized(parts, path).collect()}
+    stream = [i for t in sorted(tokens.values(), key=lambda t: t.offset) for i in t.ids]
+    text = {p.part: p for p in parts.collect()}
+    plain = Tokenizer.from_file(path)
+    whole = "".join(p.text for p in sorted(text.values(), key=lambda p: p.offset))
+    for part, t in tokens.items():
+        assert stream[t.offset: t.offset + len(t.ids)] == t.ids
+        # What a part attends to is the text before it, in order and without gaps in the position ids.
+        seen = [i for a in t.attends for i in stream[a.begin: a.end]]
+        assert t.position == len(seen)
+        assert plain.decode(seen) == "".join(whole[a.begin: a.end] for a in text[part].attends)
+        assert [plain.decode(t.ids[s.begin: s.end]) for s in t.loss] == [text[part].text[s.begin: s.end] for s in text[part].loss]
+
 
 def test_main_text_of_pages():
     long = "This is the text of the article and it goes on for a while with all of the words that make it one."
