@@ -496,6 +496,34 @@ FROM (SELECT rx, scoreid, CASE rx WHEN 0 THEN scoreid IN (SELECT id FROM scores)
       FROM scores_first)"""]).replace("'\"user\"'", "'user'")
 
 
+COUNTRY_TOP_PLAYERS_SQL = "WITH " + _CANDIDATES + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY board, mode_name ORDER BY pp DESC, CAST(user_id AS VARCHAR) DESC) AS global_rank
+  FROM cand WHERE eligible)
+SELECT country, board, mode_name, user_id, username, pp, global_rank FROM ranked WHERE country <> 'xx'
+QUALIFY row_number() OVER (PARTITION BY country, board, mode_name ORDER BY global_rank) = 1"""
+
+STALE_ENTRY_CLEANUP_SQL = "WITH " + _MERGED + """,
+marked AS (
+  SELECT m.*, EXISTS (SELECT 1 FROM changes c WHERE c.op = 'upsert' AND c.board = m.board AND c.mode_name = m.mode_name
+                      AND c.country IS NOT DISTINCT FROM m.country AND c.user_id = m.user_id) AS fresh
+  FROM merged m)
+SELECT board, mode_name, country, count(*) FILTER (NOT fresh) AS removed, count(*) FILTER (fresh) AS kept
+FROM marked GROUP BY board, mode_name, country"""
+
+STATS_HISTORY_PERIODS_SQL = """
+WITH runs AS (SELECT taken_at, row_number() OVER (ORDER BY taken_at) AS run FROM (SELECT DISTINCT taken_at FROM user_stats_history)),
+rows AS (SELECT DISTINCT h.*, r.run FROM user_stats_history h JOIN runs r USING (taken_at)),
+steps AS (
+  SELECT *, coalesce(lag(run) OVER w = run - 1 AND lag(pp) OVER w = pp
+                     AND lag(latest_pp_awarded) OVER w IS NOT DISTINCT FROM latest_pp_awarded, false) AS goes_on
+  FROM rows WINDOW w AS (PARTITION BY user_id, mode ORDER BY run)),
+periods AS (SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (PARTITION BY user_id, mode ORDER BY run) AS period FROM steps)
+SELECT user_id, mode, min(pp) AS pp, min(latest_pp_awarded) AS latest_pp_awarded,
+       min(taken_at) AS valid_from, max(taken_at) AS valid_to, count(*) AS runs
+FROM periods GROUP BY user_id, mode, period"""
+
+
 def expected_sql(sql: str, as_of: int, actor: str = "", t0: int | None = None) -> str:
     """``sql`` with the as-of time (and audit actor, replay start) filled in."""
     out = sql.replace("{as_of}", str(int(as_of))).replace("{actor}", actor.replace("'", "''"))

@@ -205,6 +205,29 @@ def country_top_n(users: DataFrame, user_stats: DataFrame, as_of: int, n: int =
     )
 
 
+def country_top_players(users: DataFrame, user_stats: DataFrame, as_of: int) -> DataFrame:
+    """The best player of every country on each board, with their rank among players of all countries."""
+    eligible = candidates(users, user_stats, as_of).filter("eligible").select(
+        "board", "mode_name", "country", "user_id", "pp", "username"
+    )
+    ranked = dense_position(eligible, ["board", "mode_name"], board_order(), "global_rank")
+    best = Window.partitionBy("country", "board", "mode_name").orderBy("global_rank")
+    known = ranked.filter(F.col("country") != C.UNKNOWN_COUNTRY)
+    return known.withColumn("place", F.row_number().over(best)).filter("place = 1").select(
+        "country", "board", "mode_name", "user_id", "username", "pp", "global_rank"
+    )
+
+
+def mark_stale_entries(users: DataFrame, user_stats: DataFrame, previous: DataFrame, as_of: int) -> DataFrame:
+    """The refreshed boards at ``as_of``, with ``stale`` for entries that a clean rebuild would not contain."""
+    eligibility = rank_eligibility(users, user_stats, as_of)
+    refreshed = merge_leaderboards(previous, leaderboard_changes(eligibility)).alias("r")
+    clean = global_leaderboards(eligibility).unionByName(country_leaderboards(eligibility)).select(*BOARD_KEY).alias("k")
+    return refreshed.join(clean, _key_match(refreshed, clean), "left").select(
+        *(F.col(f"r.{c}") for c in BOARD_COLUMNS), F.col("k.user_id").isNull().alias("stale")
+    )
+
+
 def user_rank_lookup(users: DataFrame, user_stats: DataFrame, as_of: int) -> DataFrame:
     """Each ranked player's global and country position on every board."""
     eligible = rank_eligibility(users, user_stats, as_of).filter("eligible").drop("eligible")

@@ -56,6 +56,23 @@ def player_history(history: DataFrame, users: DataFrame, start: int | None = Non
     return ranked.withColumn("previous_position", F.lag("position").over(runs))
 
 
+def stats_periods(history: DataFrame) -> DataFrame:
+    """The history of statistics as periods of unchanged values, from which every run's rows can be told.
+
+    A period covers successive runs in which a player and mode have the same pp
+    and time of the last pp award (NULL equals NULL). A run without a row for them ends it.
+    """
+    rows = history.select("user_id", "mode", "pp", "latest_pp_awarded", "taken_at").distinct()
+    # One row per run.
+    runs = history.select(F.col("taken_at").alias("run_at")).distinct().withColumn("run", F.row_number().over(Window.orderBy("run_at")))
+    values = ["user_id", "mode", "pp", "latest_pp_awarded"]
+    # Within a period both numbers grow by one per run, so their difference stays.
+    period = F.col("run") - F.row_number().over(Window.partitionBy(*values).orderBy("run"))
+    return rows.join(runs, F.col("taken_at") == F.col("run_at")).withColumn("period", period).groupBy(*values, "period").agg(
+        F.min("taken_at").alias("valid_from"), F.max("taken_at").alias("valid_to"), F.count(F.lit(1)).alias("runs")
+    ).drop("period")
+
+
 def player_profiles(score_tables: Sequence[DataFrame], users: DataFrame, user_stats: DataFrame,
                     scores_first: DataFrame, beatmaps: DataFrame) -> DataFrame:
     """The play summary of every public player, per listed mode.

@@ -508,3 +508,55 @@ def dangling_references(spark: SparkSession, root: str) -> DataFrame:
     """Per column that names an account, level or score: the rows whose value no longer exists."""
     t = Tables(spark, root)
     return references.dangling_references({name: getattr(t, name) for name in SCHEMAS})
+
+
+def full_recalculation(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
+                       weight: float = recalculation.WEIGHT) -> DataFrame:
+    """Recompute pp, first places and all boards from the plays; how every global position moved.
+
+    Stores ``user_stats``, ``scores_first`` and ``board_entries`` as one run,
+    which is visible once all three are complete.
+    """
+    t, store = Tables(spark, root), _job_store(spark, root, "full_recalculation", as_of)
+    if store.is_complete():
+        return store.load("moved")
+    totals = recalculation.total_pp(_scores(t), t.beatmaps, weight)
+
+    def new_boards(stats_: DataFrame) -> DataFrame:
+        eligibility = lb.rank_eligibility(t.users, stats_, as_of)
+        return lb.global_leaderboards(eligibility).unionByName(lb.country_leaderboards(eligibility))
+
+    new, _ = refresh.in_parallel(
+        lambda: store.save_once("user_stats", lambda: recalculation.with_recalculated_pp(
+            recalculation.recalculated_stats(t.user_stats, totals))),
+        lambda: store.save_once("scores_first", lambda: recalculation.first_places(
+            _scores(t), t.users, t.beatmaps, t.scores_first).drop("status")),
+    )
+    refresh.in_parallel(
+        lambda: store.save_once("board_entries", lambda: new_boards(new)),
+        lambda: store.save_once("moved", lambda: recalculation.position_changes(t.users, t.user_stats, new, as_of)),
+    )
+    store.mark_complete()
+    return store.load("moved")
+
+
+def country_top_players(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """The best player of every country on each board, with their global rank."""
+    t = Tables(spark, root)
+    return lb.country_top_players(t.users, t.user_stats, as_of)
+
+
+def stale_entry_cleanup(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Refresh the boards and remove their stale entries; how many per board. Stores ``boards``."""
+    t, store = Tables(spark, root), _job_store(spark, root, "stale_entry_cleanup", as_of)
+    marked = store.save_once("marked", lambda: lb.mark_stale_entries(t.users, t.user_stats, t.board_entries, as_of))
+    store.save_once("boards", lambda: marked.where("NOT stale").drop("stale"))
+    return marked.groupBy("board", "mode_name", "country").agg(
+        F.count_if("stale").alias("removed"), F.count_if(~F.col("stale")).alias("kept")
+    )
+
+
+def stats_history_periods(spark: SparkSession, root: str) -> DataFrame:
+    """The history of player statistics as periods of unchanged values; stores ``periods``."""
+    store = _job_store(spark, root, "stats_history_periods", 0)
+    return store.save("periods", players.stats_periods(Tables(spark, root).user_stats_history))

@@ -58,6 +58,9 @@ CASES = {
     "rebuild_first_places": (Q.rebuild_first_places, E.REBUILD_FIRST_PLACES_SQL),
     "purge_incomplete_scores": (Q.purge_incomplete_scores, E.PURGE_INCOMPLETE_SCORES_SQL),
     "dangling_references": (Q.dangling_references, E.DANGLING_REFERENCES_SQL),
+    "country_top_players": (Q.country_top_players, E.COUNTRY_TOP_PLAYERS_SQL),
+    "stale_entry_cleanup": (Q.stale_entry_cleanup, E.STALE_ENTRY_CLEANUP_SQL),
+    "stats_history_periods": (Q.stats_history_periods, E.STATS_HISTORY_PERIODS_SQL),
 }
 
 STREAM_CASES = {

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 
+from comparing import data_dir
 from rankforge import config as C
 from rankforge.operators import approx, feeds, players, recalculation
-from rankforge.sources.schemas import SCHEMAS
+from rankforge.plans import queries as Q
+from rankforge.plans.runs import RunStore, dataset_folder
+from rankforge.sources.schemas import SCHEMAS, SOURCE_TABLES
 
 T = 1_700_000_000
 
@@ -110,3 +114,21 @@ def test_sketched_trending_levels_equal_exact_ones(spark, candidates):
     exact = feeds.trending_beatmaps(scores(spark, rows), maps, T)
     assert {tuple(r) for r in found.collect()} == {tuple(r) for r in exact.collect()}
     assert found.count() == 10
+
+
+def test_full_recalculation_moves_players_once(spark, fresh_state, tmp_path):
+    """On its own stored tables a second recalculation changes nothing."""
+    source, stored = data_dir("sf0.001"), ["user_stats", "scores_first", "board_entries"]
+    moved = Q.full_recalculation(spark, source)
+    assert moved.where("NOT old_pp <=> new_pp").count()
+    store = RunStore(spark, dataset_folder(spark, source, "jobs/full_recalculation"), Q.DEFAULT_AS_OF)
+    for name in SOURCE_TABLES:
+        if name in stored:
+            store.load(name).write.parquet(str(tmp_path / f"{name}.parquet"))
+        else:
+            os.symlink(f"{source}/{name}.parquet", tmp_path / f"{name}.parquet")
+    again = Q.full_recalculation(spark, str(tmp_path))
+    assert again.count() and not again.where("NOT old_pp <=> new_pp OR NOT old_position <=> new_position").count()
+    assert {r.status for r in Q.rebuild_first_places(spark, str(tmp_path)).collect()} == {"kept"}
+    cleaned = Q.stale_entry_cleanup(spark, str(tmp_path)).collect()
+    assert cleaned and not any(r.removed for r in cleaned)
