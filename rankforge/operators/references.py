@@ -47,10 +47,12 @@ def dangling_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     either. Every column gives a row, also for an empty table.
     """
     values = _counted_values(tables)
-    accounts = tables["users"].select(F.col("id").alias("account")).distinct().withColumn("account_found", F.lit(True))
-    levels = tables["beatmaps"].select(F.col("beatmap_md5").alias("level")).distinct().withColumn("level_found", F.lit(True))
-    by_account = values.filter("kind = 'account'").join(accounts, "account", "left").withColumnRenamed("account_found", "found")
-    by_level = values.filter("kind = 'level'").join(levels, "level", "left").withColumnRenamed("level_found", "found")
+    no_level, no_account = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    existing = tables["users"].select(F.lit("account"), "id", no_level).union(
+        tables["beatmaps"].select(F.lit("level"), no_account, "beatmap_md5")
+    ).distinct().toDF("_kind", "_account", "_level").where("_account IS NOT NULL OR _level IS NOT NULL")
+    by_value = values.join(existing, (F.col("kind") == F.col("_kind")) & F.col("account").eqNullSafe(F.col("_account"))
+                           & F.col("level").eqNullSafe(F.col("_level")), "left").withColumn("found", F.col("_kind").isNotNull())
 
     firsts = tables["scores_first"].groupBy("rx", "scoreid").agg(F.count(F.lit(1)).alias("n"))
     ids = reduce(DataFrame.unionByName, [
@@ -65,7 +67,7 @@ def dangling_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     looked_up = reduce(DataFrame.unionByName, [
         part.select("table_name", "column_name", "n", F.coalesce("found", F.lit(False)).alias("found"))
-        for part in (by_account, by_level, by_score)
+        for part in (by_value, by_score)
     ])
     counts = looked_up.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("rows"), F.sum(F.when(~F.col("found"), F.col("n"))).alias("dangling"),

@@ -7,6 +7,8 @@ Time-dependent reports take the as-of time ``as_of`` in Unix seconds.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -498,8 +500,10 @@ def purge_incomplete_scores(spark: SparkSession, root: str, as_of: int = DEFAULT
     old = (F.col("completed") < C.COMPLETED_COUNTED) & (F.col("time") < as_of - C.DAY)
 
     def report() -> DataFrame:
-        counts = [(name, *FileTable(spark, table_path(root, name), store.path(name)).delete(old)) for name in C.SCORE_TABLES]
-        return spark.createDataFrame(counts, "score_table string, deleted bigint, kept bigint")
+        tables = [FileTable(spark, table_path(root, name), store.path(name)) for name in C.SCORE_TABLES]
+        counts = refresh.in_parallel(*(partial(table.delete, old) for table in tables))
+        rows = [(name, *count) for name, count in zip(C.SCORE_TABLES, counts)]
+        return spark.createDataFrame(rows, "score_table string, deleted bigint, kept bigint")
 
     return store.save_once("purged", report)
 

@@ -26,6 +26,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ from rankforge.plans.runs import RunStore, dataset_folder
 from rankforge.sources.tables import Tables
 
 
+T = TypeVar("T")
+
 # Independent steps of a run are submitted as concurrent jobs, at most this many at once.
 MAX_CONCURRENT_JOBS = 4
 
@@ -52,7 +55,7 @@ class RunStopped(Exception):
     """Raised when a run stops after a requested number of steps."""
 
 
-def in_parallel(*thunks: Callable[[], DataFrame]) -> list[DataFrame]:
+def in_parallel(*thunks: Callable[[], T]) -> list[T]:
     """Run independent steps as concurrent Spark jobs; return their results in order.
 
     Each step commits its own tables. Every step is waited for before the

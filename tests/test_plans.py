@@ -3,6 +3,9 @@ filters and column pruning reaching the Parquet scan."""
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import pytest
 
 from rankforge.plans import queries as Q
@@ -18,6 +21,7 @@ PLANNED = [
     "update_top_plays_result", "recent_first_places", "high_pp_plays", "trending_beatmaps",
     "site_totals", "feed_payloads", "cache_snapshot", "approx_board_pp_quantiles",
     "approx_distinct_players_per_map", "approx_active_players_per_country", "freeze_timer_replay",
+    "player_profiles", "player_retention", "dangling_references",
 ]
 
 
@@ -88,3 +92,9 @@ def test_first_place_join_prunes_plays_with_bloom_filters_at_scale(spark):
 def test_rankings_never_gather_a_board_in_one_partition(spark, name):
     df = getattr(Q, name)(spark, data_dir("sf0.001"))
     assert "SinglePartition" not in plan_of(df)
+
+
+def test_reference_checks_share_their_scans(spark):
+    """Each table is read once for all its references, and the score tables once more for their ids."""
+    scans = re.findall(r"FileScan parquet .*?/(\w+)\.parquet", plan_of(Q.dangling_references(spark, data_dir("sf0.001"))))
+    assert max(Counter(scans).values()) <= 2 and len(scans) <= 15, Counter(scans)
