@@ -25,8 +25,9 @@ SUPPORTER_BADGES = (36, 59)
 FROZEN_NONE = 0
 FROZEN_NO_TIMER = 1
 
-# Completion code of a play that counts, and beatmap ranked statuses.
+# Completion codes of a play that counts and of one that did until a better one came, and beatmap ranked statuses.
 COMPLETED_COUNTED = 3
+COMPLETED_SUPERSEDED = 2
 RANKED = 2
 APPROVED = 3
 LISTED_STATUSES = (RANKED, APPROVED)

@@ -523,6 +523,38 @@ SELECT user_id, mode, min(pp) AS pp, min(latest_pp_awarded) AS latest_pp_awarded
        min(taken_at) AS valid_from, max(taken_at) AS valid_to, count(*) AS runs
 FROM periods GROUP BY user_id, mode, period"""
 
+FIRST_PLACE_HISTORY_SQL = "WITH " + _PLAYS + """,
+competing AS (
+  SELECT *, max(pp) OVER (PARTITION BY rx, play_mode, beatmap_md5 ORDER BY time, id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best
+  FROM plays
+  WHERE completed IN (2, 3) AND userid IN (SELECT id FROM users WHERE (privileges & 1) <> 0)
+    AND beatmap_md5 IN (SELECT beatmap_md5 FROM beatmaps))
+SELECT rx, play_mode AS mode, beatmap_md5, id AS scoreid, userid, pp, time AS taken_at,
+       lag(userid) OVER turns AS previous_userid, lead(time) OVER turns AS lost_at
+FROM competing WHERE best IS NULL OR pp > best
+WINDOW turns AS (PARTITION BY rx, play_mode, beatmap_md5 ORDER BY time, id)"""
+
+NEXT_LEVELS_SQL = "WITH " + _PLAYS + """,
+followed AS (
+  SELECT userid, beatmap_md5, lead(beatmap_md5) OVER (PARTITION BY userid ORDER BY time, rx, id) AS next_md5
+  FROM plays WHERE beatmap_md5 IN (SELECT beatmap_md5 FROM beatmaps WHERE ranked IN (2, 3)))
+SELECT beatmap_md5, CAST(row_number() OVER best AS INT) AS position, next_md5, players, moves
+FROM (SELECT beatmap_md5, next_md5, count(DISTINCT userid) AS players, count(*) AS moves
+      FROM followed WHERE next_md5 <> beatmap_md5 GROUP BY ALL)
+WINDOW best AS (PARTITION BY beatmap_md5 ORDER BY players DESC, moves DESC, next_md5)
+QUALIFY position <= 10"""
+
+ACTIVE_PLAYERS_DAILY_SQL = "WITH " + _PLAYS + """,
+tagged AS (SELECT CAST(play_mode + 4 * rx AS INT) AS mode, userid, time - (time % 86400 + 86400) % 86400 AS day FROM plays),
+active AS (SELECT mode, userid, day, count(*) AS n FROM tagged GROUP BY ALL
+           UNION ALL SELECT NULL, userid, day, count(*) FROM tagged GROUP BY ALL),
+days AS (SELECT day, mode, sum(n)::BIGINT AS plays FROM active GROUP BY ALL)
+SELECT d.day, d.mode, d.plays, count(DISTINCT a.userid) FILTER (a.day = d.day) AS players_1d,
+       count(DISTINCT a.userid) FILTER (a.day > d.day - 7 * 86400) AS players_7d, count(DISTINCT a.userid) AS players_30d
+FROM days d JOIN active a ON a.mode IS NOT DISTINCT FROM d.mode AND a.day <= d.day AND a.day > d.day - 30 * 86400
+GROUP BY ALL"""
+
 
 def expected_sql(sql: str, as_of: int, actor: str = "", t0: int | None = None) -> str:
     """``sql`` with the as-of time (and audit actor, replay start) filled in."""

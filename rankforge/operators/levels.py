@@ -1,6 +1,6 @@
-"""Per-level rankings: each level's best plays, and who holds the most first places.
+"""Reports about levels: best plays, holders of first places, and where players go next.
 
-One level can draw a large share of all plays, so neither report ranks raw
+One level can draw a large share of all plays, so no report ranks raw
 plays per level directly. Each player's best play on a level is found by
 an aggregation first (partial in every task, and indifferent to repeated
 rows), and the per-level top N is then taken with a group limit that Spark
@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankforge import config as C
 from rankforge.functions import columns as X
 from rankforge.functions.ranking import dense_position
+from rankforge.operators.feeds import listed_maps
 from rankforge.operators.plays import tag_variants
 
 LEVEL_TOP_COLUMNS = [
@@ -25,6 +26,9 @@ LEVEL_TOP_COLUMNS = [
     "accuracy", "mods", "time",
 ]
 LEVEL_TOP_N = 50
+NEXT_LEVELS = 10
+#: Parts in which the plays of one level are searched for record plays.
+_PARTS = 64
 
 
 def level_top_plays(score_tables: Sequence[DataFrame], users: DataFrame, beatmaps: DataFrame,
@@ -95,3 +99,73 @@ def first_place_counts(scores_first: DataFrame, users: DataFrame, beatmaps: Data
         named, ["combined_mode"], [F.col("first_places").desc(), F.col("userid").asc()], "rank"
     )
     return ranked.select("combined_mode", "rank", "userid", "username", "first_places")
+
+
+def first_place_history(score_tables: Sequence[DataFrame], users: DataFrame, beatmaps: DataFrame) -> DataFrame:
+    """Who took each level's first place, from whom, and when they lost it.
+
+    Counted and superseded plays of public players compete, in order of time and
+    id. A play takes the first place with more pp than all before it.
+
+    A play that does so among all plays of a level also does among any part of
+    them. So each level is first reduced in ``_PARTS`` parts, which splits the
+    work on a hot level, and only what is left of them is put in order together.
+    A repeated play has no more pp than its copy, so it drops out by itself.
+    """
+    competing = tag_variants(
+        score_tables, ["id", "userid", "beatmap_md5", "play_mode", "pp", "time"],
+        where=lambda df: df["completed"].isin(C.COMPLETED_SUPERSEDED, C.COMPLETED_COUNTED),
+    )
+    public = users.filter(X.is_public("privileges")).select(F.col("id").alias("userid"))
+    competing = competing.join(beatmaps.select("beatmap_md5"), "beatmap_md5", "left_semi").join(
+        public, "userid", "left_semi"
+    )
+    level = ["rx", "play_mode", "beatmap_md5"]
+
+    def records(rows: DataFrame, *parts: Column) -> DataFrame:
+        earlier = Window.partitionBy(*level, *parts).orderBy("time", "id").rowsBetween(Window.unboundedPreceding, -1)
+        best = F.max("pp").over(earlier)
+        return rows.withColumn("best", best).filter(F.col("best").isNull() | (F.col("pp") > F.col("best"))).drop("best")
+
+    taken = records(records(competing, F.pmod(F.xxhash64("id"), F.lit(_PARTS))))
+    turns = Window.partitionBy(*level).orderBy("time", "id")
+    return taken.select(
+        "rx", F.col("play_mode").alias("mode"), "beatmap_md5", F.col("id").alias("scoreid"), "userid", "pp",
+        F.col("time").alias("taken_at"), F.lag("userid").over(turns).alias("previous_userid"),
+        F.lead("time").over(turns).alias("lost_at"),
+    )
+
+
+def next_levels(score_tables: Sequence[DataFrame], beatmaps: DataFrame, n: int = NEXT_LEVELS) -> DataFrame:
+    """Per listed level, the ``n`` other levels that most players went on to play directly afterwards.
+
+    Each player's plays on listed levels are followed over all modes. That is
+    done within each day first, so that the plays of a very busy player are
+    spread over tasks; then the last play of each day is linked to the first of
+    the player's next one. A repeated play leads to its copy on the same level,
+    which is no move.
+    """
+    played = tag_variants(score_tables, ["id", "userid", "beatmap_md5", "time"]).join(
+        listed_maps(beatmaps).select("beatmap_md5"), "beatmap_md5", "left_semi"
+    )
+    order = ["time", "rx", "id"]
+    day = Window.partitionBy("userid", F.floor(F.col("time") / C.DAY)).orderBy(*order)
+    within = played.select(
+        "userid", "beatmap_md5", *order, F.lead("beatmap_md5").over(day).alias("next_md5"),
+        F.lag("beatmap_md5").over(day).isNull().alias("first"),
+    )
+    # Of two copies that are a whole day's plays, the one that ends the day comes second.
+    ends_day = F.col("next_md5").isNull()
+    days = Window.partitionBy("userid").orderBy(*order, "ends_day")
+    between = within.filter(ends_day | F.col("first")).withColumn("ends_day", ends_day).withColumn(
+        "next_md5", F.lead("beatmap_md5").over(days)
+    ).filter("ends_day")
+    move = ["beatmap_md5", "next_md5"]
+    moves = within.select("userid", *move).unionByName(between.select("userid", *move)).filter("beatmap_md5 <> next_md5")
+    counts = moves.groupBy(*move, "userid").agg(F.count(F.lit(1)).alias("moves")).groupBy(*move).agg(
+        F.count(F.lit(1)).alias("players"), F.sum("moves").alias("moves")
+    )
+    best = Window.partitionBy("beatmap_md5").orderBy(F.col("players").desc(), F.col("moves").desc(), "next_md5")
+    return counts.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= n).select(
+        "beatmap_md5", "position", "next_md5", "players", "moves"
+    )

@@ -144,3 +144,39 @@ def player_retention(score_tables: Sequence[DataFrame], users: DataFrame) -> Dat
     sizes = accounts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
     players = weeks.groupBy("cohort", "week").agg(F.count(F.lit(1)).alias("players"))
     return players.join(sizes, "cohort").select("cohort", "week", "players", "cohort_size")
+
+
+def active_players_daily(score_tables: Sequence[DataFrame]) -> DataFrame:
+    """Distinct players per day and mode: on that day, and in the 7 and 30 days that end with it.
+
+    ``mode`` is NULL for all modes together. A day a player is active on makes
+    them count for 7 (or 30) days, or until their next active day, which takes
+    over. So each such day adds one player where it starts and takes one off
+    where it ends, and running sums over the days give the figures: nobody is
+    counted once for every day they count in.
+    """
+    played = plays(score_tables, ["id", "userid", "play_mode", "time"]).select(
+        (F.col("play_mode") + 4 * F.col("rx")).alias("mode"), "userid",
+        (F.floor(F.col("time") / C.DAY) * C.DAY).alias("day"),
+    )
+    days = played.groupingSets([["mode", "userid", "day"], ["userid", "day"]], "mode", "userid", "day").agg(
+        F.count(F.lit(1)).alias("plays")
+    )
+    following = F.lead("day").over(Window.partitionBy("mode", "userid").orderBy("day"))
+
+    def change(day: Column, plays_: Column | int, *players: int) -> Column:
+        figures = zip(("plays", "players_1d", "players_7d", "players_30d"), (plays_, *players))
+        return F.struct(day.alias("day"), *((F.lit(v) if isinstance(v, int) else v).cast("bigint").alias(k) for k, v in figures))
+
+    changes = days.withColumn("following", following).select("mode", F.inline(F.array(
+        change(F.col("day"), F.col("plays"), 1, 1, 1),
+        change(F.least(F.col("day") + 7 * C.DAY, "following"), 0, 0, -1, 0),
+        change(F.least(F.col("day") + 30 * C.DAY, "following"), 0, 0, 0, -1),
+    )))
+    # One row per mode and day from here on.
+    daily = changes.groupBy("mode", "day").agg(*(F.sum(c).alias(c) for c in ("plays", "players_1d", "players_7d", "players_30d")))
+    so_far = Window.partitionBy("mode").orderBy("day")
+    return daily.select(
+        "day", "mode", "plays", "players_1d", F.sum("players_7d").over(so_far).alias("players_7d"),
+        F.sum("players_30d").over(so_far).alias("players_30d"),
+    ).filter("plays > 0")

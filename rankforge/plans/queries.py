@@ -464,6 +464,23 @@ def player_retention(spark: SparkSession, root: str) -> DataFrame:
     return players.player_retention(_scores(t), t.users)
 
 
+def active_players_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct players per day and mode, on that day and in the 7 and 30 days up to it."""
+    return players.active_players_daily(_scores(Tables(spark, root)))
+
+
+def first_place_history(spark: SparkSession, root: str) -> DataFrame:
+    """Who took each level's first place, from whom, and when they lost it."""
+    t = Tables(spark, root)
+    return levels.first_place_history(_scores(t), t.users, t.beatmaps)
+
+
+def next_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed level, the ten levels that most players went on to play."""
+    t = Tables(spark, root)
+    return levels.next_levels(_scores(t), t.beatmaps)
+
+
 # Recalculation, catching up and clean-up
 
 

@@ -61,6 +61,9 @@ CASES = {
     "country_top_players": (Q.country_top_players, E.COUNTRY_TOP_PLAYERS_SQL),
     "stale_entry_cleanup": (Q.stale_entry_cleanup, E.STALE_ENTRY_CLEANUP_SQL),
     "stats_history_periods": (Q.stats_history_periods, E.STATS_HISTORY_PERIODS_SQL),
+    "first_place_history": (Q.first_place_history, E.FIRST_PLACE_HISTORY_SQL),
+    "next_levels": (Q.next_levels, E.NEXT_LEVELS_SQL),
+    "active_players_daily": (Q.active_players_daily, E.ACTIVE_PLAYERS_DAILY_SQL),
 }
 
 STREAM_CASES = {
