@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from functools import cache
+from itertools import filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -25,14 +26,17 @@ _PIECE = re.compile(r"[ \t\n\r]*[^\W_]++(?=[.,;:!?])|[ \t\n\r]*[^ \t\n\r]+|[ \t\
 #: loose dot once it is lower-cased, which joins what follows; the mark is for :class:`Encoder`.
 _UNCUT = re.compile(r"[\u0130\x01\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _MARK = " \x01"
+#: How byte-level tokenizers write a space.
+_SPACE_SIGN = "\u0120"
 
 
 class Encoder(dict):
     """Ids of text pieces as little-endian unsigned 32-bit numbers.
 
-    New pieces of a text go to the tokenizer as one string, each followed by a
-    mark whose id tells where the piece ends: one call costs half as much as
-    one per piece.
+    New pieces of a text go to the tokenizer as one string, which costs half as
+    much as a call per piece. A space and a word are told apart from the next ones
+    by their ids: only the last id of a word has the tokenizer's end-of-word sign,
+    or only the first one its space sign. Other pieces are each followed by a mark.
     """
 
     def __init__(self, path: str, remembered: int = REMEMBERED):
@@ -42,11 +46,28 @@ class Encoder(dict):
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.remembered = remembered
         self.mark = self._ids(_MARK)
+        ending = self.tokenizer.model.end_of_word_suffix
+        #: Whether an id ends (or else starts) a word.
+        self.ending, self.bounds = bool(ending), np.zeros(1 + max(self.tokenizer.get_vocab().values()), bool)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.bounds[number] = token.endswith(ending) if ending else token.startswith(_SPACE_SIGN)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _learn_words(self, words: list[str]) -> None:
+        ids = self._ids("".join(words))
+        cuts = np.flatnonzero(self.bounds[ids])
+        # Every word has a sign at least, so none has two if the numbers agree.
+        if len(cuts) == len(words):
+            data, ends = ids.tobytes(), (4 * (cuts + 1) if self.ending else 4 * np.append(cuts[1:], len(ids))).tolist()
+            self.update(zip(words, [data[a:b] for a, b in zip([0, *ends], ends)]))
+
     def _learn(self, pieces: list[str]) -> None:
+        words = [piece for piece in pieces if piece[0] == " " and piece[1:].isalpha()]
+        if words:
+            self._learn_words(words)
+            pieces = [piece for piece in pieces if piece not in self]
         # White space decides by what follows it, and a piece without any in front could join the mark before it.
         marked = [piece for piece in pieces if piece[0] in " \t\n\r" and not piece.isspace()]
         ids = self._ids(_MARK.join([*marked, ""]))
@@ -62,7 +83,7 @@ class Encoder(dict):
         if _UNCUT.search(text) or any(name in text for name in self.special):
             return self._ids(text).tobytes()
         pieces = _PIECE.findall(text)
-        new = [piece for piece in set(pieces) if piece not in self]
+        new = list(filterfalse(self.__contains__, set(pieces)))
         if len(self) + len(new) > self.remembered:
             self.clear()
             new = list(set(pieces))
