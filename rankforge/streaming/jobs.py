@@ -10,7 +10,7 @@ so stopping and restarting neither loses nor repeats rows:
   exactly once through its own log;
 * running aggregates (complete mode) are rewritten whole by
   ``foreachBatch``, which is idempotent when a batch is replayed;
-* feeds keep a bounded top-k state: ``foreachBatch`` writes version ``n``
+* feeds keep only the newest rows: ``foreachBatch`` writes version ``n``
   from version ``n - 1`` plus the batch, so a replayed batch rewrites the
   same version;
 * side effects with ids (audit rows) are written per batch id, and their
@@ -18,9 +18,9 @@ so stopping and restarting neither loses nor repeats rows:
   replayed batch gets the same ids.
 
 No stream uses a watermark: late rows may be arbitrarily old and must still
-count. Keyed state (de-duplication, joins) therefore grows with the number
-of distinct keys; it is kept in the RocksDB state store, partitioned by key
-across tasks.
+count. De-duplication state therefore grows with the number of distinct keys;
+it is kept in the RocksDB state store, partitioned by key across tasks. The
+first-place feed needs none: it stores first places and the newest plays as tables.
 """
 
 from __future__ import annotations
@@ -89,7 +89,7 @@ def _append(df: DataFrame, folder: str, name: str, partition_by: list[str] | Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     _run(writer, os.path.join(folder, "checkpoints", name))
-    return df.sparkSession.read.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
 
 
 def _complete(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -227,37 +227,45 @@ def stream_high_pp_feed(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_
     return feed.select(*feeds.HIGH_PP_COLUMNS)
 
 
+#: Plays are kept while they may be among this many newest first places of a mode. More than the
+#: feed shows, so that it stays full when accounts or levels in it go.
+FIRST_PLACE_RESERVE = 10 * C.FEED_LENGTH
+
+
 def stream_first_place_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Per-mode feed of the newest first places; a first place joins a play arriving later."""
-    t = Tables(spark, root)
-    modes = F.broadcast(C.modes_df(spark).select("combined_mode", F.col("rx").alias("_mrx"), "play_mode"))
-    holders = t.users.filter(X.has_all_bits("privileges", C.PRIV_PUBLIC | C.PRIV_NORMAL)).select(
-        F.col("id").alias("_uid"), "username", "country"
-    )
-    maps = t.beatmaps.select(F.col("beatmap_md5").alias("_md5"), "beatmap_id", "beatmapset_id", "song_name")
-    firsts = (
-        read_stream(spark, root, "scores_first")
-        .join(modes, (F.col("rx") == F.col("_mrx")) & (F.col("mode") == F.col("play_mode")), "inner")
-        .join(holders, F.col("userid") == F.col("_uid"), "inner")
-        .join(maps, F.col("beatmap_md5") == F.col("_md5"), "inner")
-        .drop("_mrx", "play_mode", "_uid", "_md5")
-    )
-    plays = play_streams(spark, root, ["id", "pp", "time", "mods", "accuracy"]).withColumnRenamed("rx", "_prx")
-    joined = firsts.join(plays, (F.col("rx") == F.col("_prx")) & (F.col("scoreid") == F.col("id")), "inner")
-    rows = joined.select(
-        F.lit(0).cast("int").alias("position"),
-        "combined_mode", "scoreid", "userid", "username", "country", "song_name", "beatmap_id",
-        "beatmapset_id", X.round_half_even("pp").alias("pp"), F.col("time").alias("score_time"),
-        "mods", "accuracy", "rx", "mode", "beatmap_md5",
-    )
-    empty = spark.createDataFrame([], rows.schema)
+    """Per-mode feed of the newest first places; a first place joins a play arriving later, or earlier.
 
-    def merge(df: DataFrame) -> DataFrame:
-        order = [F.col("score_time").desc(), F.col("scoreid").desc(), F.col("beatmap_id").asc()]
-        return _feed_rank(df, order, ["combined_mode", "rx", "mode", "scoreid", "userid", "beatmap_md5", "beatmap_id"])
+    One stream stores the first places, the next goes through the plays. Once
+    every mode of a variant has enough first places, an older play of that variant
+    can no longer enter the feed, whichever first place may still arrive for it.
+    So only the newest plays are kept, and no play waits in a state store.
+    """
+    t = Tables(spark, root)
+    folder = _folder(spark, root, "first_places")
+    firsts = _append(read_stream(spark, root, "scores_first"), folder, "firsts")
+    stream = play_streams(spark, root, feeds.FIRST_PLACE_PLAY)
+    kept = os.path.join(folder, "newest_plays")
+    empty = spark.createDataFrame([], stream.schema)
 
-    feed = _top_k_state(rows, _folder(spark, root, "first_places"), "feed", merge, empty)
-    return feed.select(*feeds.FIRST_PLACE_COLUMNS)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = _previous(spark, os.path.join(kept, f"v={batch_id - 1}")) if batch_id else empty
+        plays = before.unionByName(batch)
+        newest = feeds.newest_first_places(firsts, plays, t.users, t.beatmaps, FIRST_PLACE_RESERVE)
+        last = newest.filter(F.col("position") == FIRST_PLACE_RESERVE).select("combined_mode", "score_time")
+        # NULL, and so no limit, for a variant with a mode that has fewer.
+        oldest = C.modes_df(spark).join(last, "combined_mode", "left").groupBy(F.col("rx").alias("_rx")).agg(
+            F.when(F.count("score_time") == F.count(F.lit(1)), F.min("score_time")).alias("oldest")
+        )
+        may_enter = F.coalesce(F.col("time") >= F.col("oldest"), F.lit(True))
+        S.write_table(
+            plays.join(F.broadcast(oldest), F.col("rx") == F.col("_rx")).filter(may_enter).select(*stream.columns),
+            os.path.join(kept, f"v={batch_id}"),
+        )
+
+    _run(stream.writeStream.outputMode("append").foreachBatch(write), os.path.join(folder, "checkpoints", "newest_plays"))
+    latest = _latest_version(spark, kept)
+    plays = spark.read.parquet(latest) if latest else empty
+    return feeds.name_first_places(feeds.newest_first_places(firsts, plays, t.users, t.beatmaps), t.users, t.beatmaps)
 
 
 #: Changes are merged into the stored boards once they reach this share of them, or this many batches.

@@ -90,3 +90,28 @@ def test_latest_statistics_row_of_a_player_counts(spark, fresh_state, tmp_path,
     assert later == {k: 50 if k[1] == 1 else pp for k, pp in first.items() if k[1] != 2}
     monkeypatch.setattr(S, "MERGE_BATCHES", 1)  # now they are merged
     assert boards((2, 0, 61, T, 0)) == later | {(None, 2): 61, ("us", 2): 61}
+
+
+def test_first_place_stream_keeps_only_plays_that_may_enter_the_feed(spark, fresh_state, tmp_path):
+    """Some first places come before their play, some after it; the plays are made up for the test."""
+    def add(name: str, rows: list) -> None:
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+
+    def arrive(plays: range, firsts: range) -> None:
+        for rx, name, *_ in C.VARIANTS:
+            add(name, [(1000 * m + i, 1, "a", mode, 3, 1.5, i, 0, 99.0) for m, r, mode, *_ in C.MODES if r == rx for i in plays])
+        add("scores_first", [(1000 * m + i, 1, "a", r, mode) for m, r, mode, *_ in C.MODES for i in firsts])
+        expected = {tuple(r) for r in Q.recent_first_places(spark, str(tmp_path)).collect()}
+        found = S.stream_first_place_feed(spark, str(tmp_path)).collect()
+        assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+    add("users", [(1, "p", "US", 3, 3, 0, 0, 0, 0, 0, 0)])
+    add("beatmaps", [(1, 1, "a", "x", 2)])
+    arrive(range(300), range(295))
+    state = [folder for folder, *_ in os.walk(fresh_state)]
+    assert not [folder for folder in state if os.path.basename(folder) == "state"]  # no play waits in a state store
+    newest, = (folder for folder in state if folder.endswith("newest_plays/v=0"))
+    assert spark.read.parquet(newest).count() == len(C.MODES) * (S.FIRST_PLACE_RESERVE + 5)
+    arrive(range(0), range(295, 300))
+    arrive(range(0), range(300, 303))
+    arrive(range(300, 305), range(0))
