@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rankforge import config as C
@@ -154,14 +154,27 @@ def active_players_daily(score_tables: Sequence[DataFrame]) -> DataFrame:
     over. So each such day adds one player where it starts and takes one off
     where it ends, and running sums over the days give the figures: nobody is
     counted once for every day they count in.
+
+    Plays are counted in one sorted pass over each player's day, which also passes
+    over repeated plays. Tables of all plays in memory would take several times as much.
     """
-    played = plays(score_tables, ["id", "userid", "play_mode", "time"]).select(
-        (F.col("play_mode") + 4 * F.col("rx")).alias("mode"), "userid",
-        (F.floor(F.col("time") / C.DAY) * C.DAY).alias("day"),
-    )
-    days = played.groupingSets([["mode", "userid", "day"], ["userid", "day"]], "mode", "userid", "day").agg(
-        F.count(F.lit(1)).alias("plays")
+    played = tag_variants(score_tables, ["id", "userid", "play_mode", "time"]).select(
+        "userid", (F.floor(F.col("time") / C.DAY) * C.DAY).alias("day"),
+        (F.col("play_mode") + 4 * F.col("rx")).alias("mode"), "rx", "id", "time",
     )
+    # Both windows read the same order, so the rows are sorted once.
+    in_day = Window.partitionBy("userid", "day").orderBy("mode", "rx", "id", "time")
+    in_mode = Window.partitionBy("userid", "day", "mode").orderBy("rx", "id", "time")
+
+    def total(w: WindowSpec) -> Column:
+        """The number of different plays, on the last row only."""
+        return F.when(F.lead(F.lit(1)).over(w).isNull(), F.dense_rank().over(w).cast("bigint"))
+
+    counted = played.withColumn("in_day", total(in_day)).withColumn("in_mode", total(in_mode)).filter("in_mode IS NOT NULL")
+    days = counted.select("userid", "day", F.inline(F.array(
+        F.struct("mode", F.col("in_mode").alias("plays")),
+        F.struct(F.lit(None).cast("int").alias("mode"), F.col("in_day").alias("plays")),
+    ))).filter("plays IS NOT NULL")
     following = F.lead("day").over(Window.partitionBy("mode", "userid").orderBy("day"))
 
     def change(day: Column, plays_: Column | int, *players: int) -> Column:

@@ -98,3 +98,10 @@ def test_reference_checks_share_their_scans(spark):
     """Each table is read once for all its references, and the score tables once more for their ids."""
     scans = re.findall(r"FileScan parquet .*?/(\w+)\.parquet", plan_of(Q.dangling_references(spark, data_dir("sf0.001"))))
     assert max(Counter(scans).values()) <= 2 and len(scans) <= 15, Counter(scans)
+
+
+def test_daily_activity_sorts_plays_once_and_holds_no_table_of_them(spark):
+    """The only aggregation is that of the changes per mode and day."""
+    df = Q.active_players_daily(spark, data_dir("sf0.001"))
+    assert optimized_of(df).count("Aggregate [") == 1
+    assert len(re.findall(r"\bSort \[[^\n]*\brx#", plan_of(df))) == 1
